@@ -85,21 +85,29 @@ def encode_attributes(complete: DataFrame) -> DataFrame:
     )
 
 
-def interaction_matrix(interactions: DataFrame, users: DataFrame, products: DataFrame
-                       ) -> DataFrame:
+def interaction_matrix(interactions: DataFrame, users: DataFrame, products: DataFrame,
+                       hot_users: DataFrame | None = None,
+                       hot_products: DataFrame | None = None) -> DataFrame:
     """Coded (user, product, rating) triples, one per interaction.
 
-    Both joins split off hot keys, since one product and a few customers
-    hold a large share of the rows.
+    Both joins salt hot keys, since one product and a few customers hold a
+    large share of the rows; the hot keys may be passed in when known.
     """
     coded = join_dimension(
         interactions.select("review_id", "user_id", "product_id", "rating"),
-        users.select("user_id", "user_idx"), "user_id",
+        users.select("user_id", "user_idx"), "user_id", hot=hot_users,
     )
-    coded = join_dimension(coded, products.select("product_id", "product_idx"), "product_id")
+    coded = join_dimension(coded, products.select("product_id", "product_idx"), "product_id",
+                           hot=hot_products)
     return coded.select("review_id", "user_idx", "product_idx", "rating")
 
 
+def split_label(train_share: float = 0.8, seed: int = 42) -> Column:
+    """'train' or 'test' from a hash of (user_id, product_id)."""
+    h = key_hash(seed, "user_id", "product_id")
+    return F.when(h / F.lit(4294967296.0) < F.lit(train_share), "train").otherwise("test")
+
+
 def train_test_split(interactions: DataFrame, train_share: float = 0.8, seed: int = 42
                      ) -> DataFrame:
     """Label each interaction 'train' or 'test' by a hash of the pair.
@@ -107,9 +115,8 @@ def train_test_split(interactions: DataFrame, train_share: float = 0.8, seed: in
     All reviews of a customer-product pair share a split, and the result
     does not depend on partitioning or order.
     """
-    h = key_hash(seed, "user_id", "product_id")
-    split = F.when(h / F.lit(4294967296.0) < F.lit(train_share), "train").otherwise("test")
-    return interactions.select("review_id", "user_id", "product_id", split.alias("split"))
+    return interactions.select("review_id", "user_id", "product_id",
+                               split_label(train_share, seed).alias("split"))
 
 
 def _codes_sql(source: str, key: str, code: str, count_name: str) -> str:
@@ -125,7 +132,7 @@ ENCODE_USER_IDS_SQL = f"WITH {INTERACTIONS_CTE} " + _codes_sql(
 ENCODE_PRODUCT_IDS_SQL = f"WITH {INTERACTIONS_CTE} " + _codes_sql(
     "interactions", "product_id", "product_idx", "interactions")
 
-ATTRIBUTE_CODES_CTE = DIMENSION_CTE + f""",
+ATTRIBUTE_CODES_PARTS = f"""
 complete AS (SELECT * FROM dimension
              WHERE category IS NOT NULL AND brand IS NOT NULL AND price IS NOT NULL),
 cat_codes AS ({_codes_sql("complete", "category", "category_idx", "n")}),
@@ -134,6 +141,8 @@ attribute_codes AS (
   SELECT c.product_id, k.category_idx, b.brand_idx, c.price
   FROM complete c JOIN cat_codes k USING (category) JOIN brand_codes b USING (brand))"""
 
+ATTRIBUTE_CODES_CTE = DIMENSION_CTE + "," + ATTRIBUTE_CODES_PARTS
+
 ENCODE_ATTRIBUTES_SQL = f"""WITH {ATTRIBUTE_CODES_CTE}
 SELECT product_id, category_idx, brand_idx FROM attribute_codes"""
 

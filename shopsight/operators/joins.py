@@ -24,7 +24,8 @@ def hot_keys(fact: DataFrame, key: str, min_share: float) -> DataFrame:
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   min_share: float = 0.001, spread: int = 64) -> DataFrame:
+                   min_share: float = 0.001, spread: int = 64,
+                   hot: DataFrame | None = None) -> DataFrame:
     """Join a large, skewed fact table to a smaller table on ``key``.
 
     Rows of keys holding at least ``min_share`` of the fact are salted over
@@ -35,8 +36,15 @@ def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     result equals ``fact.join(dim, key, how)`` for ``how`` in {"inner",
     "left", "left_semi", "left_anti"}; ``dim`` may hold several rows per
     key.
+
+    ``hot`` may name the hot keys (a one-column DataFrame of at most a few
+    thousand keys) found from a cheaper source, such as a single-column
+    scan of the raw table; which keys are salted changes only how work is
+    spread, never the result.
     """
-    hot = F.broadcast(hot_keys(fact, key, min_share).withColumn("_hot", F.lit(True)))
+    if hot is None:
+        hot = hot_keys(fact, key, min_share)
+    hot = F.broadcast(hot.select(key).withColumn("_hot", F.lit(True)))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(spread))
     salted_fact = (
         fact.join(hot, key, "left")

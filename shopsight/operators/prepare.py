@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsight.functions import key_hash
-from shopsight.operators.joins import join_dimension
+from shopsight.operators.joins import hot_keys, join_dimension
 
 DIMENSION_COLUMNS = ["product_id", "product_name", "category", "brand", "price"]
 INTERACTION_COLUMNS = [
@@ -53,15 +53,16 @@ def review_status(reviews: DataFrame, dimension: DataFrame) -> DataFrame:
     Rows sharing a review_id are re-deliveries and count once.  ``reason``
     is null for a valid review, else the first of 'null_rating',
     'rating_out_of_range' and 'unknown_product' that applies.  The join to
-    the dimension splits off the hottest products (see
-    :func:`join_dimension`), so a bestseller holding a tenth of all reviews
-    does not land in one task.
+    the dimension salts the hottest products (see :func:`join_dimension`),
+    found by a one-column scan of the raw reviews, so a bestseller holding
+    a tenth of all reviews does not land in one task.
     """
     distinct = reviews.select(
         "review_id", "user_id", "product_id", "order_id", "rating", "interaction_date"
     ).dropDuplicates(["review_id"])
     dim = dimension.select(*DIMENSION_COLUMNS).withColumn("_known", F.lit(True))
-    joined = join_dimension(distinct, dim, "product_id", how="left")
+    hot = hot_keys(reviews.select("product_id"), "product_id", 0.001)
+    joined = join_dimension(distinct, dim, "product_id", how="left", hot=hot)
     reason = (
         F.when(F.col("rating").isNull(), F.lit("null_rating"))
         .when(~F.col("rating").between(1, 5), F.lit("rating_out_of_range"))

@@ -113,9 +113,11 @@ def encode_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def interaction_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coded rating triples for factorization."""
-    inter = ShopTables(spark, source_dir).interactions
+    t = ShopTables(spark, source_dir)
+    inter = t.interactions
     return encoding.interaction_matrix(
-        inter, encoding.encode_user_ids(inter), encoding.encode_product_ids(inter)
+        inter, encoding.encode_user_ids(inter), encoding.encode_product_ids(inter),
+        t.hot_users, t.hot_products,
     )
 
 
@@ -134,3 +136,10 @@ def same_brand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five other products of each customer's anchor brand."""
     t = ShopTables(spark, source_dir)
     return content.same_brand(t.dimension, t.anchors)
+
+
+def cosine_similar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five most similar complete products for every anchor product."""
+    t = ShopTables(spark, source_dir)
+    complete = prepare.complete_products(t.dimension)
+    return content.cosine_similar(complete, encoding.encode_attributes(complete), t.anchors)

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsight.operators import prepare, ranking
+from shopsight.operators.joins import hot_keys
 from shopsight.sources import read_table
 
 # Reference day for recency and date backfill.
@@ -81,6 +82,16 @@ class ShopTables:
     def interactions(self) -> DataFrame:
         return prepare.valid_interactions(self.status)
 
+    @cached_property
+    def hot_products(self) -> DataFrame:
+        """Products holding at least 0.1% of raw reviews (a column scan)."""
+        return hot_keys(self.reviews.select("product_id"), "product_id", 0.001)
+
+    @cached_property
+    def hot_users(self) -> DataFrame:
+        """Customers holding at least 0.1% of raw reviews (a column scan)."""
+        return hot_keys(self.reviews.select("user_id"), "user_id", 0.001)
+
     @cached_property
     def customers(self) -> DataFrame:
         return ranking.known_customers(self.reviews, self.click_log, self.requests)
