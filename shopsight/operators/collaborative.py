@@ -94,13 +94,14 @@ def als_candidates(model, users: DataFrame, products: DataFrame, n: int = 10,
     """The ``n`` best products per trained customer, already-rated kept.
 
     MLlib's blocked top-k scoring proposes ``n + margin`` items per user in
-    single precision; they are rescored in double precision and ranked by
-    score, ties by product_id.
+    single precision; they are checkpointed once (so the scoring never
+    runs twice), rescored in double precision and ranked by score, ties by
+    product_id.
     """
     recs = model.recommendForAllUsers(n + margin)
     flat = recs.select("user_idx", F.explode("recommendations").alias("r")).select(
         "user_idx", F.col("r.product_idx").alias("product_idx")
-    )
+    ).checkpoint(eager=True)
     uf = model.userFactors.select(F.col("id").alias("user_idx"), F.col("features").alias("_u"))
     pf = model.itemFactors.select(F.col("id").alias("product_idx"), F.col("features").alias("_p"))
     scored = join_dimension(flat.join(uf, "user_idx"), pf, "product_idx")

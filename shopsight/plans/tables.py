@@ -98,4 +98,7 @@ class ShopTables:
 
     @cached_property
     def anchors(self) -> DataFrame:
-        return ranking.anchor_products(self.interactions, self.customers)
+        """One anchor row per customer, materialized once in the shared
+        checkpoint folder: most jobs read it several times (hot-key counts,
+        joins), and recomputing it means re-reading three tables."""
+        return ranking.anchor_products(self.interactions, self.customers).checkpoint(eager=True)
