@@ -53,6 +53,7 @@ class ShopTables:
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        output_root(spark)
 
     @cached_property
     def products(self) -> DataFrame:
