@@ -12,10 +12,11 @@ def hot_keys(fact: DataFrame, key: str, min_share: float) -> DataFrame:
     At most ``1 / min_share`` keys can qualify, so the result has a proven
     size bound and may be broadcast.  The counts are partial aggregates
     (map-side combine), so finding the hot keys moves only one row per
-    key and task through the shuffle.
+    key and task through the shuffle; the total is summed from the same
+    counts, so the table is scanned once.
     """
     counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = fact.agg(F.count(F.lit(1)).alias("_total"))
+    total = counts.agg(F.sum("_rows").alias("_total"))
     return (
         counts.crossJoin(F.broadcast(total))
         .filter(F.col("_rows") >= F.col("_total") * F.lit(min_share))
