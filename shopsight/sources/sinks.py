@@ -67,10 +67,12 @@ def _list(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
-def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
+def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet",
+                  meta: dict | None = None) -> str:
     """Publish ``df`` as the new current version of the table at ``table_dir``.
 
-    Returns the folder of the written version.
+    ``meta`` is stored with the version's marker (for example how far into
+    an input log the version reaches).  Returns the folder of the version.
     """
     spark = df.sparkSession
     used = [int(n) for n in _list(spark, table_dir + "/_versions") if n.isdigit()]
@@ -78,10 +80,19 @@ def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
     version = max(used, default=-1) + 1
     folder = f"{table_dir}/version={version}"
     df.write.format(fmt).mode("errorifexists").save(folder)
-    _write_text(spark, f"{table_dir}/_versions/{version}", json.dumps({"format": fmt}))
+    _write_text(spark, f"{table_dir}/_versions/{version}",
+                json.dumps(dict(meta or {}, format=fmt)))
     return folder
 
 
+def latest_meta(spark: SparkSession, table_dir: str) -> dict | None:
+    """Marker data of the current version, or None before the first one."""
+    marked = [int(n) for n in _list(spark, table_dir + "/_versions") if n.isdigit()]
+    if not marked:
+        return None
+    return json.loads(_read_text(spark, f"{table_dir}/_versions/{max(marked)}"))
+
+
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read the current version of a table written by :func:`write_version`."""
     marked = [int(n) for n in _list(spark, table_dir + "/_versions") if n.isdigit()]

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from shopsight.operators import embeddings, routing
 from shopsight.sources.schemas import CLICK_LOG_SCHEMA, SHOPPER_REQUESTS_SCHEMA
-from shopsight.sources.sinks import append_run, committed_runs, read_runs
+from shopsight.sources.sinks import (
+    append_run,
+    committed_runs,
+    latest_meta,
+    read_latest,
+    read_runs,
+    write_version,
+)
 
 # How far back a batch looks for earlier copies of its keys.  Re-deliveries
 # arrive within hours of the first copy; four days leaves a wide margin.
@@ -112,14 +119,37 @@ def ingest_clicks(spark: SparkSession, source: str, out_dir: str,
 
 def click_stream_sequences(spark: SparkSession, source: str, out_dir: str,
                            files_per_batch: int | None = None) -> DataFrame:
-    """Consume the click stream; return the current sequence table.
+    """Consume the click stream and publish the updated sequence table.
 
-    Sequences are rebuilt from the stored events with the batch operator,
-    which also collapses any copy that arrived after the look-back.
+    Only customers with events in batches committed since the last
+    published version are rebuilt, from all their stored events, with the
+    batch operator (which also collapses any copy that arrived after the
+    look-back); everyone else keeps their published row.  Returns the
+    current table.
     """
     ingest_clicks(spark, source, out_dir, files_per_batch)
-    events = read_runs(spark, f"{out_dir}/clicks/rows", f"{out_dir}/clicks", CLICK_COLUMNS)
-    return embeddings.click_sequences(embeddings.distinct_events(events))
+    clicks_dir = f"{out_dir}/clicks"
+    table = f"{out_dir}/sequences"
+    runs = committed_runs(spark, clicks_dir)
+    meta = latest_meta(spark, table)
+    through = -1 if meta is None else meta["through_run"]
+    newest = max(runs, default=-1)
+    if meta is not None and newest <= through:
+        return read_latest(spark, table)
+    events = read_runs(spark, f"{clicks_dir}/rows", clicks_dir, CLICK_COLUMNS)
+    if meta is None:
+        current = embeddings.click_sequences(embeddings.distinct_events(events))
+    else:
+        fresh_paths = [f"{clicks_dir}/rows/run={r}/attempt={runs[r]['attempt']}"
+                       for r in sorted(runs) if r > through]
+        touched = spark.read.schema(CLICK_COLUMNS).parquet(*fresh_paths).select(
+            "user_id").distinct()
+        rebuilt = embeddings.click_sequences(
+            embeddings.distinct_events(events.join(touched, "user_id", "left_semi")))
+        kept = read_latest(spark, table).join(touched, "user_id", "left_anti")
+        current = kept.unionByName(rebuilt)
+    write_version(current, table, meta={"through_run": newest})
+    return read_latest(spark, table)
 
 
 def click_stream_product_counts(spark: SparkSession, source: str, out_dir: str,
