@@ -1,6 +1,6 @@
-"""Column expressions shared by the operators: key hashes, rounding,
-the normal distribution and keyword intents.  All are built-in Spark SQL
-expressions, so they stay inside whole-stage code generation."""
+"""Column expressions shared by the operators: key hashes, rounding and
+the normal distribution.  All are built-in Spark SQL expressions, so they
+stay inside whole-stage code generation."""
 
 from shopsight.functions.columns import (
     key_hash,

@@ -22,13 +22,11 @@ from shopsight.operators import (
     content,
     embeddings,
     evaluation,
-    prepare,
     ranking,
     routing,
     segments,
     statistics,
 )
-from shopsight.operators.encoding import encode_attributes
 from shopsight.plans.loads import warehouse
 from shopsight.plans.models import ALS_ITERS, ALS_RANK, ALS_REG, SEED, RatingData, \
     embedding_sentences
