@@ -9,7 +9,7 @@ request; ``insight_report`` gathers the numbers behind the report charts.
 
 from __future__ import annotations
 
-import json
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -99,9 +99,9 @@ def model_training(spark: SparkSession, source_dir: str) -> DataFrame:
     write_version(grid, f"{base}/als_tuning")
     rank, reg, iters, _ = best
     model = data.fit(rank, reg, iters, SEED)
-    models_dir = f"{base}/models"
-    model.write().overwrite().save(f"{models_dir}/als-{json.dumps([rank, reg, iters])}")
+    model.save(f"{base}/models/als/{uuid.uuid4().hex}")
     w2v, vectors = embeddings.product_embeddings(embedding_sentences(t), seed=SEED)
+    w2v.save(f"{base}/models/word2vec/{uuid.uuid4().hex}")
     write_version(vectors, f"{base}/product_vectors")
     params = {"rank": rank, "reg_param": reg, "max_iter": iters, "seed": SEED, "tuned": True}
     rows = _quality(t, data, model, params)

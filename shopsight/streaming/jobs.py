@@ -105,8 +105,11 @@ def ingest_clicks(spark: SparkSession, source: str, out_dir: str,
     table_dir = f"{out_dir}/clicks"
 
     def counts(new: DataFrame) -> DataFrame:
+        # Whole hours of epoch seconds are UTC hours whatever the session
+        # time zone.
+        hour = F.timestamp_seconds(F.floor(F.unix_micros("ts") / 3_600_000_000) * 3600)
         return new.filter(F.col("product_id").isNotNull()).groupBy(
-            "product_id", "event_type", F.date_trunc("hour", "ts").alias("window_start")
+            "product_id", "event_type", hour.alias("window_start")
         ).agg(F.count(F.lit(1)).alias("events"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
