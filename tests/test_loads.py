@@ -50,3 +50,19 @@ def test_incremental_load_survives_a_stop(spark, monkeypatch):
     want = prepare.review_load(t.reviews, t.products)
     assert calls["n"] == 1
     assert canonical(got.collect()) == canonical(want.collect())
+
+
+def test_csv_round_trip_with_declared_schema(spark):
+    from shopsight.sources import PRODUCTS_SCHEMA, read_csv
+
+    # Made-up catalog rows, including a null brand and a trailing space.
+    rows = [(1, "Kettle", "Kitchen", "Acme", 20.0, None, None),
+            (2, "Lamp", "Home ", None, 10.5, "warm light", None)]
+    df = spark.createDataFrame(rows, PRODUCTS_SCHEMA)
+    table = tempfile.mkdtemp(prefix="csv-") + "/products"
+    (df.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(table + "/export"))
+    back = read_csv(spark, table + "/export", PRODUCTS_SCHEMA)
+    assert sorted(back.collect()) == sorted(df.collect())
+    inferred = read_csv(spark, table + "/export")
+    assert inferred.count() == 2
