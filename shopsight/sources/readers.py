@@ -28,8 +28,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
     With ``schema`` the file is parsed against it; without, types are
     inferred, which costs an extra pass and is meant for ad hoc files only.
+    Leading and trailing spaces are kept: 'Beauty ' and 'Beauty' are
+    different categories.
     """
-    reader = spark.read.option("header", True)
+    reader = (spark.read.option("header", True)
+              .option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False))
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)
