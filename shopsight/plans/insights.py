@@ -61,7 +61,10 @@ def user_basket_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return aggregates.product_stats(ShopTables(spark, source_dir).interactions)
+    """Product statistics, materialized once: quartiles, fences and
+    moments each read them again, and the table has one row per product."""
+    t = ShopTables(spark, source_dir)
+    return aggregates.product_stats(t.interactions).checkpoint(eager=True)
 
 
 def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,7 +25,10 @@ class RatingData:
     """Codes, split and training rows shared by the factorization queries."""
 
     def __init__(self, t: ShopTables):
-        inter = t.interactions
+        # The rating columns are read by both encoders, the split and the
+        # hot-key counts, so they are materialized once.
+        inter = t.interactions.select("review_id", "user_id", "product_id", "rating").checkpoint(
+            eager=True)
         self.hot_users, self.hot_products = t.hot_users, t.hot_products
         self.users = encoding.encode_user_ids(inter)
         self.products = encoding.encode_product_ids(inter)
@@ -68,7 +71,9 @@ def als_tune(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _rfm(t: ShopTables) -> DataFrame:
-    return aggregates.rfm(t.interactions, AS_OF)
+    """RFM values, one row per customer, materialized once for the
+    moments, the clustering and the join back to unscaled values."""
+    return aggregates.rfm(t.interactions, AS_OF).checkpoint(eager=True)
 
 
 def scale_features(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -141,5 +141,5 @@ def same_brand(spark: SparkSession, source_dir: str) -> DataFrame:
 def cosine_similar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five most similar complete products for every anchor product."""
     t = ShopTables(spark, source_dir)
-    complete = prepare.complete_products(t.dimension)
+    complete = prepare.complete_products(t.dimension).checkpoint(eager=True)
     return content.cosine_similar(complete, encoding.encode_attributes(complete), t.anchors)
