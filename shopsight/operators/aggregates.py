@@ -40,6 +40,37 @@ def category_distribution(interactions: DataFrame) -> DataFrame:
     )
 
 
+def category_shares(rollup: DataFrame) -> DataFrame:
+    """:func:`category_distribution` from a per-product rollup."""
+    counts = rollup.groupBy("category").agg(F.sum("reviews").alias("interactions"))
+    total = F.sum("interactions").over(Window.partitionBy())
+    return counts.select(
+        "category", "interactions", (F.col("interactions") / total).alias("share")
+    )
+
+
+def rollup_stats(rollup: DataFrame) -> DataFrame:
+    """:func:`product_stats` from a per-product rollup."""
+    return rollup.select(
+        "product_id",
+        (F.col("rating_sum") / F.col("reviews")).cast("double").alias("avg_rating"),
+        "price",
+        F.col("reviews").alias("total_reviews"),
+    )
+
+
+def rollup_norms(rollup: DataFrame) -> DataFrame:
+    """:func:`item_norms` from a per-product rollup."""
+    return rollup.select("product_id",
+                         F.sqrt(F.col("rating_sq_sum").cast("double")).alias("norm"))
+
+
+def rollup_count(rollup: DataFrame) -> DataFrame:
+    """:func:`interaction_count` from a per-product rollup."""
+    return rollup.agg(F.coalesce(F.sum("reviews"), F.lit(0)).cast("bigint")
+                      .alias("interactions"))
+
+
 def monthly_interactions(interactions: DataFrame) -> DataFrame:
     """Interactions per calendar month, keyed 'YYYY-MM-01 00:00:00'.
 

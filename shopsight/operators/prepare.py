@@ -71,6 +71,37 @@ def review_status(reviews: DataFrame, dimension: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).drop("_known")
 
 
+def rated_reviews(reviews: DataFrame) -> DataFrame:
+    """Distinct reviews with a rating from 1 to 5, before the catalog check.
+
+    Together with :func:`product_rollup` this serves per-product reports
+    without joining every review row to the catalog.
+    """
+    return (
+        reviews.select("review_id", "user_id", "product_id", "order_id", "rating",
+                       "interaction_date")
+        .dropDuplicates(["review_id"])
+        .filter(F.col("rating").between(1, 5))
+    )
+
+
+def product_rollup(rated: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per catalog product with valid reviews: review count, rating sum and
+    sum of squares, with its category and price.
+
+    The reviews are aggregated per product before the join (partial
+    aggregation inside each task), so the join sees one row per product and
+    a bestseller's share of the reviews never meets a single task.
+    """
+    r = F.col("rating").cast("bigint")
+    per = rated.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum(r).alias("rating_sum"),
+        F.sum(r * r).alias("rating_sq_sum"),
+    )
+    return per.join(dimension.select("product_id", "category", "price"), "product_id")
+
+
 def valid_interactions(status: DataFrame) -> DataFrame:
     """The interactions table: valid reviews with catalog attributes."""
     return status.filter(F.col("reason").isNull()).select(*INTERACTION_COLUMNS)

@@ -29,9 +29,18 @@ def top_users(interactions: DataFrame, k: int = 100) -> DataFrame:
     return top.select("rank", "user_id", "interactions")
 
 
-def trending_products(interactions: DataFrame, dimension: DataFrame, k: int = 5) -> DataFrame:
-    """The k products with the most interactions, with catalog attributes."""
-    counts = interactions.groupBy("product_id").agg(F.count(F.lit(1)).alias("interactions"))
+def trending_products(interactions: DataFrame, dimension: DataFrame, k: int = 5,
+                      rollup: DataFrame | None = None) -> DataFrame:
+    """The k products with the most interactions, with catalog attributes.
+
+    With a per-product ``rollup`` (see ``prepare.product_rollup``) the
+    counts come from it instead of the interaction rows.
+    """
+    if rollup is not None:
+        counts = rollup.select("product_id", F.col("reviews").alias("interactions"))
+    else:
+        counts = interactions.groupBy("product_id").agg(
+            F.count(F.lit(1)).alias("interactions"))
     top = ranked_top(counts, [F.desc("interactions"), F.asc("product_id")], k)
     return attach_attributes(top, dimension).select(
         "rank", "product_id", "interactions", "product_name", "brand", "category", "price"

@@ -64,7 +64,7 @@ def _stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product statistics, materialized once: quartiles, fences and
     moments each read them again, and the table has one row per product."""
     t = ShopTables(spark, source_dir)
-    return aggregates.product_stats(t.interactions).checkpoint(eager=True)
+    return aggregates.rollup_stats(t.rollup).checkpoint(eager=True)
 
 
 def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -231,9 +231,9 @@ def insight_report(spark: SparkSession, source_dir: str) -> DataFrame:
     (figure, series, label, x, y), published as a table."""
     t = ShopTables(spark, source_dir)
     inter = t.interactions
-    stats = aggregates.product_stats(inter).persist(StorageLevel.MEMORY_AND_DISK)
+    stats = aggregates.rollup_stats(t.rollup).persist(StorageLevel.MEMORY_AND_DISK)
     parts = [
-        aggregates.category_distribution(inter).select(
+        aggregates.category_shares(t.rollup).select(
             F.lit("category_share").alias("figure"), F.lit("interactions").alias("series"),
             F.col("category").alias("label"), F.col("interactions").cast("double").alias("x"),
             F.col("share").alias("y")),

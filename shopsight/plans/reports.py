@@ -25,8 +25,8 @@ def product_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def interaction_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Number of valid interactions."""
-    return aggregates.interaction_count(ShopTables(spark, source_dir).interactions)
+    """Number of valid interactions, summed from the per-product rollup."""
+    return aggregates.rollup_count(ShopTables(spark, source_dir).rollup)
 
 
 def distinct_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,8 +35,8 @@ def distinct_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Interactions and share per category."""
-    return aggregates.category_distribution(ShopTables(spark, source_dir).interactions)
+    """Interactions and share per category, from the per-product rollup."""
+    return aggregates.category_shares(ShopTables(spark, source_dir).rollup)
 
 
 def monthly_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,12 +46,12 @@ def monthly_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean rating, price and review count per reviewed product."""
-    return aggregates.product_stats(ShopTables(spark, source_dir).interactions)
+    return aggregates.rollup_stats(ShopTables(spark, source_dir).rollup)
 
 
 def item_norms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Euclidean norm of each product's ratings."""
-    return aggregates.item_norms(ShopTables(spark, source_dir).interactions)
+    return aggregates.rollup_norms(ShopTables(spark, source_dir).rollup)
 
 
 def user_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def top_users(spark: SparkSession, source_dir: str) -> DataFrame:
 def trending_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five most interacted-with products with catalog attributes."""
     t = ShopTables(spark, source_dir)
-    return ranking.trending_products(t.interactions, t.dimension, k=5)
+    return ranking.trending_products(t.interactions, t.dimension, k=5, rollup=t.rollup)
 
 
 def cheapest_products(spark: SparkSession, source_dir: str) -> DataFrame:

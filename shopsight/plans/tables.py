@@ -83,6 +83,16 @@ class ShopTables:
     def interactions(self) -> DataFrame:
         return prepare.valid_interactions(self.status)
 
+    @cached_property
+    def rated(self) -> DataFrame:
+        """Distinct reviews with a valid rating, before the catalog check."""
+        return prepare.rated_reviews(self.reviews)
+
+    @cached_property
+    def rollup(self) -> DataFrame:
+        """Valid interactions rolled up per catalog product."""
+        return prepare.product_rollup(self.rated, self.dimension)
+
     @cached_property
     def hot_products(self) -> DataFrame:
         """Products holding at least 0.1% of raw reviews (a column scan)."""
