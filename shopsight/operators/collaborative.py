@@ -102,18 +102,19 @@ def als_candidates(model, users: DataFrame, products: DataFrame, n: int = 10,
     flat = recs.select("user_idx", F.explode("recommendations").alias("r")).select(
         "user_idx", F.col("r.product_idx").alias("product_idx")
     ).checkpoint(eager=True)
-    uf = model.userFactors.select(F.col("id").alias("user_idx"), F.col("features").alias("_u"))
-    pf = model.itemFactors.select(F.col("id").alias("product_idx"), F.col("features").alias("_p"))
-    scored = join_dimension(flat.join(uf, "user_idx"), pf, "product_idx")
-    scored = scored.select(
-        "user_idx", "product_idx",
+    people = model.userFactors.select(F.col("id").alias("user_idx"), F.col("features").alias("_u")
+                                      ).join(users.select("user_idx", "user_id"), "user_idx")
+    items = model.itemFactors.select(F.col("id").alias("product_idx"),
+                                     F.col("features").alias("_p")
+                                     ).join(products.select("product_idx", "product_id"),
+                                            "product_idx")
+    # Users appear n + margin times each; popular items in many lists, so
+    # only the item side is salted.
+    named = join_dimension(flat.join(people, "user_idx"), items, "product_idx").select(
+        "user_id", "product_id",
         dot(F.transform("_u", lambda x: x.cast("double")),
             F.transform("_p", lambda x: x.cast("double"))).alias("score"),
     )
-    named = join_dimension(
-        scored.join(users.select("user_idx", "user_id"), "user_idx"),
-        products.select("product_idx", "product_id"), "product_idx",
-    )
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("product_id"))
     return (
         named.withColumn("rank", F.row_number().over(w).cast("int"))
