@@ -230,8 +230,8 @@ def sample_n(df: DataFrame, key: str = "product_id", n: int = 1000, seed: int =
 def systematic_sample(df: DataFrame, column: str = "price", n: int = 1000) -> DataFrame:
     """Every (m div n)-th sorted non-null value, at most n of them.
 
-    When m < 2n this keeps the lowest n values and cuts the upper tail, as
-    the original report did.
+    When m < 2n this keeps the lowest n values and cuts the upper tail;
+    the normality plots are defined on exactly this sample.
     """
     ranked = _positions(df, column)
     m = ranked.agg(F.count(F.lit(1)).alias("m"))

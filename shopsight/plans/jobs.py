@@ -76,7 +76,7 @@ def _quality(t: ShopTables, data: RatingData, model, als_params: dict) -> list:
 
 
 def model_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit the models with their logged settings, score them and append one
+    """Fit the models with their default settings, score them and append one
     row per model to the run history."""
     t = ShopTables(spark, source_dir)
     data = RatingData(t)

@@ -16,7 +16,7 @@ from shopsight.operators import (
 from shopsight.plans.tables import AS_OF, ShopTables
 from shopsight.sources import read_latest, write_version
 
-# Settings of the logged factorization run: rank, regularization, iterations.
+# Default factorization settings: rank, regularization, iterations.
 ALS_RANK, ALS_REG, ALS_ITERS = 10, 0.15, 10
 SEED = 42
 
