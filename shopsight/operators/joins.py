@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of ``one_row`` (a global aggregate, one row by
+    construction) to every row of ``df``.
+
+    The single row is broadcast, so ``df`` is neither shuffled nor
+    multiplied.
+    """
+    return df.crossJoin(F.broadcast(one_row))
+
+
 def hot_keys(fact: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys of ``fact`` holding at least ``min_share`` of its rows.
 
@@ -18,7 +28,7 @@ def hot_keys(fact: DataFrame, key: str, min_share: float) -> DataFrame:
     counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.agg(F.sum("_rows").alias("_total"))
     return (
-        counts.crossJoin(F.broadcast(total))
+        with_scalars(counts, total)
         .filter(F.col("_rows") >= F.col("_total") * F.lit(min_share))
         .select(key)
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopsight.operators.joins import with_scalars
 from shopsight.operators.prepare import DIMENSION_CTE, INTERACTIONS_CTE
 
 
@@ -94,8 +95,7 @@ def anchor_products(interactions: DataFrame, customers: DataFrame) -> DataFrame:
     default = interactions.agg(F.min("product_id").alias("default_id"))
     has = F.col("best").isNotNull()
     return (
-        customers.join(best, "user_id", "left")
-        .crossJoin(F.broadcast(default))
+        with_scalars(customers.join(best, "user_id", "left"), default)
         .select(
             "user_id",
             F.when(has, -F.col("best.neg_id")).otherwise(F.col("default_id")).alias("product_id"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopsight.functions import key_hash, norm_cdf, norm_ppf
 from shopsight.operators.encoding import ordered_codes
+from shopsight.operators.joins import with_scalars
 from shopsight.operators.prepare import INTERACTIONS_CTE
 
 STAT_COLUMNS = ("avg_rating", "price", "total_reviews")
@@ -68,7 +69,7 @@ def histogram(df: DataFrame, column: str = "avg_rating", bins: int = 15) -> Data
         .otherwise(guess)
     )
     b = F.when(width == 0, F.lit(1)).otherwise(F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)))
-    binned = df.filter(v.isNotNull()).crossJoin(F.broadcast(bounds)).select(
+    binned = with_scalars(df.filter(v.isNotNull()), bounds).select(
         b.cast("int").alias("bin"), "_lo", "_hi"
     )
     counted = binned.groupBy("bin", "_lo", "_hi").agg(F.count(F.lit(1)).alias("count"))
@@ -107,7 +108,7 @@ def exact_quartiles(df: DataFrame, column: str) -> DataFrame:
     hits = ranked.join(F.broadcast(wanted), "pos")
     weighted = hits.groupBy("q").agg(F.sum(F.col("value") * F.col("w")).alias("v"))
     wide = weighted.groupBy().pivot("q", ["q1", "median", "q3"]).agg(F.first("v"))
-    return n.crossJoin(wide)
+    return with_scalars(n, wide)
 
 
 def _whiskers(df: DataFrame, column: str, quart: DataFrame, name: str) -> DataFrame:
@@ -118,11 +119,11 @@ def _whiskers(df: DataFrame, column: str, quart: DataFrame, name: str) -> DataFr
     )
     low = F.col("q1") - 1.5 * F.col("iqr")
     high = F.col("q3") + 1.5 * F.col("iqr")
-    agg = df.filter(v.isNotNull()).crossJoin(F.broadcast(fences)).agg(
+    agg = with_scalars(df.filter(v.isNotNull()), fences).agg(
         F.min(F.when(v >= low, v)).alias("lower_whisker"),
         F.max(F.when(v <= high, v)).alias("upper_whisker"),
     )
-    return fences.crossJoin(agg).select(
+    return with_scalars(fences, agg).select(
         F.lit(name).alias("column"), F.col("n").cast("bigint").alias("n"),
         F.col("q1").cast("double").alias("q1"), F.col("median").cast("double").alias("median"),
         F.col("q3").cast("double").alias("q3"), F.col("iqr").cast("double").alias("iqr"),
@@ -175,7 +176,7 @@ def outliers(df: DataFrame, columns: tuple[str, ...] = ("price", "total_reviews"
         v = F.col(c).cast("double")
         side = F.when(v < F.col("_low"), "low").when(v > F.col("_high"), "high")
         parts.append(
-            df.filter(v.isNotNull()).crossJoin(F.broadcast(fences))
+            with_scalars(df.filter(v.isNotNull()), fences)
             .select("product_id", F.lit(c).alias("column"), v.alias("value"), side.alias("side"))
             .filter(F.col("side").isNotNull())
         )
@@ -199,13 +200,13 @@ def density(df: DataFrame, column: str = "price", points: int = 100) -> DataFram
     spread = F.least(F.col("s"), (F.col("q3") - F.col("q1")) / 1.34)
     h = F.when(spread > 0, 0.9 * spread * F.pow(F.col("n"), -0.2)).otherwise(
         0.9 * F.col("s") * F.pow(F.col("n"), -0.2))
-    params = quart.crossJoin(moments).select("n", "lo", "hi", h.alias("h")).filter(
+    params = with_scalars(quart, moments).select("n", "lo", "hi", h.alias("h")).filter(
         (F.col("n") >= 2) & (F.col("h") > 0)
     )
     grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
     step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
     x = F.col("lo") + F.col("point") * step
-    contrib = df.filter(v.isNotNull()).crossJoin(F.broadcast(params)).select(
+    contrib = with_scalars(df.filter(v.isNotNull()), params).select(
         v.alias("_v"), "n", "lo", "hi", "h", grid
     )
     z = (x - F.col("_v")) / F.col("h")
@@ -236,7 +237,7 @@ def systematic_sample(df: DataFrame, column: str = "price", n: int = 1000) -> Da
     ranked = _positions(df, column)
     m = ranked.agg(F.count(F.lit(1)).alias("m"))
     step = F.when(F.col("m") <= n, F.lit(1)).otherwise(F.floor(F.col("m") / n))
-    kept = ranked.crossJoin(F.broadcast(m.select(step.alias("_step")))).filter(
+    kept = with_scalars(ranked, m.select(step.alias("_step"))).filter(
         (F.col("pos") % F.col("_step") == 0) & (F.col("pos") / F.col("_step") < n)
     )
     return kept.select(

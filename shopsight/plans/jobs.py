@@ -27,6 +27,7 @@ from shopsight.operators import (
     segments,
     statistics,
 )
+from shopsight.operators.joins import with_scalars
 from shopsight.plans.loads import warehouse
 from shopsight.plans.models import ALS_ITERS, ALS_RANK, ALS_REG, SEED, RatingData, \
     embedding_sentences
@@ -181,10 +182,11 @@ def customer_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     near = anchors.select("user_id", F.col("product_id").alias("anchor_id")).join(
         neighbors.select("anchor_id", "rank", "product_id"), "anchor_id"
     )
-    shared = trending.agg(F.transform(F.array_sort(F.collect_list(
-        F.struct("rank", "product_id"))), lambda e: e["product_id"]).alias("trending")
-    ).crossJoin(together.agg(F.transform(F.array_sort(F.collect_list(
-        F.struct("rank", "consequent"))), lambda e: e["consequent"]).alias("bought_together")))
+    shared = with_scalars(
+        trending.agg(F.transform(F.array_sort(F.collect_list(
+            F.struct("rank", "product_id"))), lambda e: e["product_id"]).alias("trending")),
+        together.agg(F.transform(F.array_sort(F.collect_list(
+            F.struct("rank", "consequent"))), lambda e: e["consequent"]).alias("bought_together")))
     panel = (
         profile.join(anchors.select("user_id", F.col("product_id").alias("anchor_id"),
                                     "has_history"), "user_id", "left")
@@ -194,8 +196,8 @@ def customer_panel(spark: SparkSession, source_dir: str) -> DataFrame:
         .join(_as_list(plain, "collaborative"), "user_id", "left")
         .join(_as_list(hybrid, "hybrid"), "user_id", "left")
         .join(_as_list(near, "similar_by_clicks"), "user_id", "left")
-        .crossJoin(F.broadcast(shared))
     )
+    panel = with_scalars(panel, shared)
     path = f"{warehouse(spark, source_dir)}/customer_panel"
     write_version(panel, path)
     cands.unpersist()
