@@ -1,7 +1,8 @@
 """Streaming jobs over the raw tables, with state under the shared folder.
 
-Each job keeps its checkpoint and output under a fixed folder per source,
-so running it again resumes from where the last run stopped.
+Each job keeps its checkpoint and output under its own fixed folder per
+source, so running it again resumes from where the last run stopped, and
+two jobs never share a streaming checkpoint.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from shopsight.streaming import jobs
 
 def click_stream_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer click sequences kept current from the click stream."""
-    out = f"{warehouse(spark, source_dir)}/streams/clicks"
+    out = f"{warehouse(spark, source_dir)}/streams/click_sequences"
     return jobs.click_stream_sequences(spark, table_path(source_dir, "click_log"), out)
 
 
 def click_stream_product_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly click counts per product and event type from the stream."""
-    out = f"{warehouse(spark, source_dir)}/streams/clicks"
+    out = f"{warehouse(spark, source_dir)}/streams/click_counts"
     return jobs.click_stream_product_counts(spark, table_path(source_dir, "click_log"), out)
 
 
