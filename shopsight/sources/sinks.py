@@ -129,11 +129,18 @@ def append_run(tables: dict[str, DataFrame], table_dirs: dict[str, str], commit_
     _write_text(spark, f"{commit_dir}/_commits/{run}", json.dumps(record))
 
 
-def read_runs(spark: SparkSession, table_dir: str, commit_dir: str, schema) -> DataFrame:
-    """Union of the committed attempts of an append-only table."""
+def read_runs(spark: SparkSession, table_dir: str, commit_dir: str, schema,
+              keep=None) -> DataFrame:
+    """Union of the committed attempts of an append-only table.
+
+    ``keep``, given a run's commit record, may skip runs (for example runs
+    outside a time range recorded at commit), so readers of a long log
+    open only the runs they need.
+    """
     paths = [
         f"{table_dir}/run={run}/attempt={rec['attempt']}"
         for run, rec in sorted(committed_runs(spark, commit_dir).items())
+        if keep is None or keep(rec)
     ]
     if not paths:
         return spark.createDataFrame([], schema)

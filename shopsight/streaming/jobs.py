@@ -3,8 +3,9 @@
 Each micro-batch is handled in ``foreachBatch``: repeated deliveries within
 the batch collapse to the earliest arrival, keys already stored by earlier
 batches are removed by an anti join against the stored table (limited to
-recent arrivals, since re-deliveries come within hours), and the batch's
-rows are written with a commit marker named by the batch id.  A batch
+recent arrivals, since re-deliveries come within hours; each commit
+records its arrival range, so only overlapping runs are opened), and the
+batch's rows are written with a commit marker named by the batch id.  A batch
 replayed after a stop finds its marker and is skipped, so every row is
 stored exactly once whatever the point of the stop.
 """
@@ -78,18 +79,24 @@ def store_new_rows(spark: SparkSession, batch: DataFrame, batch_id: int, key: st
     if batch_id in committed_runs(spark, table_dir):
         return None
     fresh = first_copies(batch, key, order)
-    low = fresh.agg(F.min(order)).first()[0]
+    low, high = fresh.agg(F.min(order), F.max(order)).first()
     if low is None:
         return None
-    stored = read_runs(spark, table_dir + "/rows", table_dir, schema)
-    recent = stored.filter(F.col(order) >= F.lit(low - REDELIVERY_LOOKBACK)).select(key)
+    since = low - REDELIVERY_LOOKBACK
+
+    def overlaps(record: dict) -> bool:
+        return "high" not in record or dt.datetime.fromisoformat(record["high"]) >= since
+
+    stored = read_runs(spark, table_dir + "/rows", table_dir, schema, keep=overlaps)
+    recent = stored.filter(F.col(order) >= F.lit(since)).select(key)
     new = fresh.join(recent, key, "left_anti").persist()
     tables = {"rows": new}
     dirs = {"rows": table_dir + "/rows"}
     for name, make in (extra or {}).items():
         tables[name] = make(new)
         dirs[name] = f"{table_dir}/{name}"
-    append_run(tables, dirs, table_dir, batch_id, {"batch": batch_id})
+    append_run(tables, dirs, table_dir, batch_id,
+               {"batch": batch_id, "low": low.isoformat(), "high": high.isoformat()})
     new.unpersist()
     return new
 
