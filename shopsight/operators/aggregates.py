@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsight.operators.joins import with_scalars
 from shopsight.operators.prepare import INTERACTIONS_CTE
 
 
@@ -30,22 +31,24 @@ def distinct_users(interactions: DataFrame) -> DataFrame:
 def category_distribution(interactions: DataFrame) -> DataFrame:
     """Interactions per category as stored (null is its own row) and share.
 
-    The share's denominator is a sum over the grouped result, one row per
-    category, so the table itself is scanned once.
+    The share's denominator is summed from the grouped result, one row per
+    category, so the table itself is aggregated once.
     """
     counts = interactions.groupBy("category").agg(F.count(F.lit(1)).alias("interactions"))
-    total = F.sum("interactions").over(Window.partitionBy())
-    return counts.select(
-        "category", "interactions", (F.col("interactions") / total).alias("share")
-    )
+    return _with_share(counts)
 
 
 def category_shares(rollup: DataFrame) -> DataFrame:
     """:func:`category_distribution` from a per-product rollup."""
     counts = rollup.groupBy("category").agg(F.sum("reviews").alias("interactions"))
-    total = F.sum("interactions").over(Window.partitionBy())
-    return counts.select(
-        "category", "interactions", (F.col("interactions") / total).alias("share")
+    return _with_share(counts)
+
+
+def _with_share(counts: DataFrame) -> DataFrame:
+    """Add each category's share of all interactions."""
+    total = counts.agg(F.sum("interactions").alias("_total"))
+    return with_scalars(counts, total).select(
+        "category", "interactions", (F.col("interactions") / F.col("_total")).alias("share")
     )
 
 
