@@ -99,7 +99,11 @@ def incremental_review_run(spark: SparkSession, reviews: DataFrame, dimension: D
             read_runs(spark, quarantine_dir, table_root, QUARANTINE_SCHEMA).select("review_id")
         )
     )
-    status = prepare.review_status(fresh, dimension).join(seen, "review_id", "left_anti")
+    # Stored ids are first cut to those among this run's ids: with a small
+    # run the optimizer broadcasts the run's ids and the stored key column
+    # is only scanned, never shuffled.
+    already = seen.join(fresh.select("review_id").distinct(), "review_id", "left_semi")
+    status = prepare.review_status(fresh, dimension).join(already, "review_id", "left_anti")
     status = status.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_run(
