@@ -33,3 +33,18 @@ def test_per_group_limit_before_shuffle(spark):
     df.collect()
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString() or \
         "WindowGroupLimit" in df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_no_cartesian_products(spark):
+    source = data_dir("sf0.01")
+    for query in (reports.category_distribution, reports.anchor_products, reports.rfm,
+                  reports.same_brand, reports.monthly_interactions, reports.top_users):
+        assert "CartesianProduct" not in plan_of(query(spark, source))
+
+
+def test_per_product_reports_aggregate_before_the_catalog_join(spark):
+    text = plan_of(reports.category_distribution(spark, data_dir("sf0.01")))
+    join_at = text.find("Join")
+    assert join_at > 0
+    below_join = text[join_at:]
+    assert "HashAggregate" in below_join and "_salt" not in text
