@@ -53,10 +53,8 @@ def user_basket_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
     clientele buys.
     """
     t = ShopTables(spark, source_dir)
-    user = aggregates.user_baskets(t.interactions)
-    n = user.count()
-    model, _, _ = baskets.fit_fp_growth(user, min_support=0.0005,
-                                        min_count=max(2, -(-n * 5 // 100)))
+    model, _, _ = baskets.fit_fp_growth(aggregates.user_baskets(t.interactions),
+                                        min_support=0.0005, min_count=2, floor_share=0.05)
     return baskets.frequent_itemsets(model)
 
 
