@@ -66,3 +66,28 @@ def test_csv_round_trip_with_declared_schema(spark):
     assert sorted(back.collect()) == sorted(df.collect())
     inferred = read_csv(spark, table + "/export")
     assert inferred.count() == 2
+
+
+def test_version_metadata_and_run_filter(spark):
+    from shopsight.sources.sinks import append_run, latest_meta, read_runs
+
+    root = tempfile.mkdtemp(prefix="meta-")
+    assert latest_meta(spark, root + "/t") is None
+    write_version(spark.range(2), root + "/t", meta={"through_run": 4})
+    assert latest_meta(spark, root + "/t")["through_run"] == 4
+    for run in range(3):
+        append_run({"rows": spark.range(run, run + 1)}, {"rows": root + "/log/rows"},
+                   root + "/log", run, {"high": run})
+    every = read_runs(spark, root + "/log/rows", root + "/log", "id bigint")
+    recent = read_runs(spark, root + "/log/rows", root + "/log", "id bigint",
+                       keep=lambda rec: rec["high"] >= 1)
+    assert sorted(r.id for r in every.collect()) == [0, 1, 2]
+    assert sorted(r.id for r in recent.collect()) == [1, 2]
+
+
+def test_basket_threshold_rule():
+    from shopsight.operators.baskets import support_count
+
+    assert support_count(1500, 0.0005, 2) == 2
+    assert support_count(100_000, 0.0005, 2) == 50
+    assert support_count(691, 0.0005, 2, floor_share=0.05) == 35
