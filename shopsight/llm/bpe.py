@@ -168,7 +168,10 @@ class Encoder(dict):
         return b" ".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-encoder = lru_cache(maxsize=2)(Encoder)  # one per Python worker, as tables take a second to build
+@lru_cache(maxsize=2)
+def encoder(tokenizer_file: str) -> Encoder:
+    """The worker's own encoder, as its tables take a second to build."""
+    return Encoder(tokenizer_file)
 
 
 def token_ids(text: Column, tokenizer_file: str) -> Column:

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.plans.tables import output_root
+from shopsight.plans.tables import output_root, run_folder
 from shopsight.sources.readers import table_path
 
 # Characters that separate words: space, tab, line feed, vertical tab, form feed, return.
@@ -30,6 +30,13 @@ def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def stored(table: DataFrame, job: str) -> DataFrame:
+    """``table`` written to a new folder beside the session's checkpoints, and reread."""
+    folder = run_folder(table.sparkSession, job)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
 def texts(docs: DataFrame, *more: Column) -> DataFrame:
     """doc_id and the text's UTF-8 bytes (null text: empty), plus ``more``."""
     return docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), *more)
