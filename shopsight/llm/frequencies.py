@@ -57,12 +57,14 @@ def most_frequent(counts: DataFrame) -> DataFrame:
             .orderBy(F.desc("n"), "piece").limit(HEAD_PIECES))
 
 
-def spread_pieces(texts: DataFrame, split: Splitter, head: dict[bytes | str, float]) -> DataFrame:
+def spread_pieces(texts: DataFrame, split: Splitter, head: dict[bytes | str, float],
+                  extra: Callable[[list[bytes]], Iterable[float]] | None = None) -> DataFrame:
     """The texts' sums of the values in ``head``, and their other pieces one a line.
 
     ``texts`` has doc_id and text.  Every text has at least one line; the
     first also tells doc_id, n_bytes, n_pieces, n_known and total, as
-    ``text``.  For :func:`sum_values`.
+    ``text``, and ``extra``: any other number that is to be had from the text
+    alone.  For :func:`sum_values`.
     """
     frequent = texts.sparkSession.sparkContext.broadcast(head)
 
@@ -70,7 +72,8 @@ def spread_pieces(texts: DataFrame, split: Splitter, head: dict[bytes | str, flo
         value_of = frequent.value.get
         for batch in batches:
             sizes, lengths, known, totals, starts, rare, times = [], [], [], [], [0], [], []
-            for text in batch.column(2).to_pylist():
+            found = batch.column(2).to_pylist()
+            for text in found:
                 pieces = list(split(text))
                 values = list(map(value_of, pieces))
                 if None in values:
@@ -88,18 +91,19 @@ def spread_pieces(texts: DataFrame, split: Splitter, head: dict[bytes | str, flo
             yield pa.record_batch(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
                  pa.array(lengths, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(totals, pa.float64()), lists],
-                names=["row", "doc_id", "n_bytes", "n_pieces", "n_known", "total", "rare"])
+                 pa.array(totals, pa.float64()),
+                 pa.array(extra(found) if extra else [None] * len(found), pa.float64()), lists],
+                names=["row", "doc_id", "n_bytes", "n_pieces", "n_known", "total", "extra", "rare"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     parts = (texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
              .mapInArrow(summed, f"row bigint, doc_id {kind}, n_bytes bigint, n_pieces bigint, "
-                                 "n_known bigint, total double, "
+                                 "n_known bigint, total double, extra double, "
                                  "rare array<struct<piece: binary, times: bigint>>"))
     # A text without rare pieces gets one that no text can hold, with null ``times``: null keys would
     # all meet in one task.
-    return parts.select("row", F.struct("doc_id", "n_bytes", "n_pieces", "n_known", "total")
-                        .alias("text"), F.posexplode_outer("rare").alias("at", "of")).select(
+    return parts.select("row", F.struct("doc_id", "n_bytes", "n_pieces", "n_known", "total",
+                                        "extra").alias("text"), F.posexplode_outer("rare").alias("at", "of")).select(
         "row", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("text")).alias("text"),
         F.coalesce("of.piece", F.concat(F.unhex(F.lit("FF")), F.col("row").cast("string").cast("binary")),
                    ).alias("piece"),
@@ -110,8 +114,8 @@ def sum_values(spread: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Complete the sums of :func:`spread_pieces` with the values of rare pieces.
 
     ``vocabulary`` has piece and value.  Returns, for every text, doc_id,
-    n_bytes, n_pieces, n_known (pieces that have a value) and total (sum of
-    the values).  A text without pieces has zeros; rows that repeat a doc_id
+    n_bytes, n_pieces, n_known (pieces that have a value), total (sum of the
+    values) and extra.  A text without pieces has zeros; rows that repeat a doc_id
     stay apart.
     """
     return (spread.join(vocabulary.select("piece", "value"), "piece", "left").groupBy("row").agg(
@@ -120,4 +124,4 @@ def sum_values(spread: DataFrame, vocabulary: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("value") * F.col("times")), F.lit(0.0)).alias("rest"),
     ).select("text.doc_id", "text.n_bytes", "text.n_pieces",
              (F.col("text.n_known") + F.col("known")).alias("n_known"),
-             (F.col("text.total") + F.col("rest")).alias("total")))
+             (F.col("text.total") + F.col("rest")).alias("total"), "text.extra"))
