@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.corpus import read, stored, texts, windows
+from shopsight.llm.corpus import read, stored, texts
 
 BORDER = re.compile(rb"[.!?][.!?\"')\]]*\s+|\n\s*")
 
@@ -25,8 +25,9 @@ def sentences(text: bytes) -> list[bytes]:
 def find_repeated_runs(docs: DataFrame, size: int = 3, min_words: int = 15) -> DataFrame:
     """Sentences to remove, by document.
 
-    Every run of ``size`` consecutive sentences with at least ``min_words``
-    words is compared with all others, regardless of case and white space.
+    From every sentence on, the shortest run with at least ``size`` sentences
+    and ``min_words`` words is compared with all others, regardless of case
+    and white space.
     The run that comes first (by doc_id, then place) stays; all sentences that
     any other covers are to go.  Returns doc_id, positions (of sentences) and
     copied_from (the documents that hold the first runs), for documents with
@@ -37,32 +38,35 @@ def find_repeated_runs(docs: DataFrame, size: int = 3, min_words: int = 15) -> D
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, hashes, places = [], [], []
+            rows, hashes, places, stops = [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 found = [part.split() for part in sentences(text.lower())]
-                if len(found) >= size:
-                    codes = np.array([xxhash.xxh3_64_intdigest(b" ".join(p)) for p in found], np.uint64)
-                    words = np.convolve([len(p) for p in found], np.ones(size, int), "valid")
-                    at = np.flatnonzero(words >= min_words)
-                    rows.append(np.full(len(at), row))
-                    hashes.append(windows(codes, size)[at].view(np.int64))
-                    places.append(at)
-            if rows:
-                yield pa.record_batch([pa.array(np.concatenate(hashes)),
-                                       batch.column(0).take(pa.array(np.concatenate(rows))),
-                                       pa.array(np.concatenate(places).astype(np.int32))],
-                                      names=["run", "doc_id", "place"])
-
-    found = stored(texts(docs).mapInArrow(runs, f"run bigint, doc_id {kind}, place int"), "sentence-runs")
-    here = F.struct("doc_id", "place")
+                codes = np.array([xxhash.xxh3_64_intdigest(b" ".join(p)) for p in found], np.uint64)
+                words = np.cumsum([0, *map(len, found)])
+                ends = np.maximum(np.arange(len(found)) + size,
+                                  np.searchsorted(words, words[:-1] + min_words))
+                for place, stop in enumerate(ends[ends <= len(found)].tolist()):
+                    rows.append(row)
+                    hashes.append(xxhash.xxh3_64_intdigest(codes[place:stop].tobytes()))
+                    places.append(place)
+                    stops.append(stop)
+            yield pa.record_batch(
+                [pa.array(np.array(hashes, np.uint64).view(np.int64)),
+                 batch.column(0).take(pa.array(rows, pa.int64())),
+                 pa.array(places, pa.int32()), pa.array(stops, pa.int32())],
+                names=["run", "doc_id", "place", "stop"])
+
+    found = stored(texts(docs).mapInArrow(
+        runs, f"run bigint, doc_id {kind}, place int, stop int"), "sentence-runs")
+    here = F.struct("doc_id", "place", "stop")
     first = (found.groupBy("run").agg(F.min(here).alias("first"), F.max(here).alias("last"))
              .where("first != last").select("run", "first"))
     # A run that overlaps the first one in the same document is part of it, not a copy.
     copies = found.join(first, "run").where(
-        ~F.col("doc_id").eqNullSafe(F.col("first.doc_id")) | (F.col("place") >= F.col("first.place") + size))
+        ~F.col("doc_id").eqNullSafe(F.col("first.doc_id")) | (F.col("place") >= F.col("first.stop")))
     return copies.groupBy("doc_id").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(
-            F.sequence("place", F.col("place") + size - 1))))).alias("positions"),
+            F.sequence("place", F.col("stop") - 1))))).alias("positions"),
         F.collect_set("first.doc_id").alias("copied_from"))
 
 
