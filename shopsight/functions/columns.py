@@ -29,24 +29,40 @@ def round_half_away(col: Column | str, scale: int) -> Column:
     return F.round(c, scale)
 
 
-# Coefficients of the Abramowitz-Stegun 7.1.26 approximation of erf
-# (|error| < 1.5e-7): p, a1, a2, a3, a4, a5.
-_ERF_P = 0.3275911
-_ERF_A = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
+# Cody (1969), rational approximations of erf and erfc, coefficients lowest
+# order first.  ERF: numerator and denominator in x^2 of erf(x) / x up to
+# 0.46875; MID: in x of exp(x^2) erfc(x) up to 4; FAR: in 1 / x^2, beyond.
+_CODY_ERF = ((3209.37758913846947, 377.485237685302021, 113.864154151050156,
+              3.16112374387056560, 0.185777706184603153),
+             (2844.23683343917062, 1282.61652607737228, 244.024637934444173,
+              23.6012909523441209, 1.0))
+_CODY_MID = ((1230.33935479799725, 2051.07837782607147, 1712.04761263407058,
+              881.952221241769090, 298.635138197400131, 66.1191906371416295,
+              8.88314979438837594, 0.564188496988670089, 2.15311535474403846e-8),
+             (1230.33935480374942, 3439.36767414372164, 4362.61909014324716,
+              3290.79923573345963, 1621.38957456669019, 537.181101862009858,
+              117.693950891312499, 15.7449261107098347, 1.0))
+_CODY_FAR = ((6.58749161529837803e-4, 0.0160837851487422766, 0.125781726111229246,
+              0.360344899949804439, 0.305326634961232344, 0.0163153871373020978),
+             (0.00233520497626869185, 0.0605183413124413191, 0.527905102951428412,
+              1.87295284992346047, 2.56852019228982242, 1.0))
+_ROOT_PI = 0.56418958354775628695  # 1 / sqrt(pi)
 
 
 def norm_cdf(z: Column) -> Column:
     """Standard normal cumulative probability of ``z`` as column arithmetic.
 
-    Uses erf(x) from Abramowitz and Stegun 7.1.26 with x = |z| / sqrt(2);
-    absolute error below 1e-7, monotone in ``z``.
+    Accurate to double precision relative to the value, in both tails.
     """
     x = F.abs(z) / F.lit(2.0**0.5)
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(_ERF_P) * x)
-    a1, a2, a3, a4, a5 = (F.lit(a) for a in _ERF_A)
-    poly = t * (a1 + t * (a2 + t * (a3 + t * (a4 + t * a5))))
-    erf = F.lit(1.0) - poly * F.exp(-x * x)
-    return F.when(z >= 0, (F.lit(1.0) + erf) / 2).otherwise((F.lit(1.0) - erf) / 2)
+    inverse = F.lit(1.0) / (x * x)
+    tail = F.when(
+        x <= 0.46875, F.lit(1.0) - x * _poly(x * x, _CODY_ERF[0]) / _poly(x * x, _CODY_ERF[1]),
+    ).when(
+        x <= 4.0, F.exp(-x * x) * _poly(x, _CODY_MID[0]) / _poly(x, _CODY_MID[1]),
+    ).otherwise(F.exp(-x * x) / x * (F.lit(_ROOT_PI) - inverse * _poly(inverse, _CODY_FAR[0])
+                                     / _poly(inverse, _CODY_FAR[1])))
+    return F.when(z >= 0, F.lit(1.0) - tail / 2).otherwise(tail / 2)
 
 
 # Wichura (1988), algorithm AS 241 (PPND16): rational approximations of the

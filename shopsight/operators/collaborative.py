@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.functions import round_half_away
-from shopsight.operators.joins import join_dimension
+from shopsight.operators.joins import join_dimension, with_scalars
 
 # Search space of the tuner: ranks, regularization strengths, iterations.
 TUNING_RANKS = (10, 20, 50)
@@ -94,9 +94,11 @@ def als_candidates(model, users: DataFrame, products: DataFrame, n: int = 10,
     """The ``n`` best products per trained customer, already-rated kept.
 
     MLlib's blocked top-k scoring proposes ``n + margin`` items per user in
-    single precision; they are checkpointed once (so the scoring never
-    runs twice), rescored in double precision and ranked by score, ties by
-    product_id.
+    single precision; ``margin`` covers its rounding.  Of tied items it takes
+    any, so two things are added: items with the same factors as a proposed
+    one, and the n items of smallest id, among which are the first of those
+    that score 0 for a customer with fewer than n positive scores.  All are
+    scored in double precision and ranked, ties by product_id.
     """
     recs = model.recommendForAllUsers(n + margin)
     flat = recs.select("user_idx", F.explode("recommendations").alias("r")).select(
@@ -107,10 +109,19 @@ def als_candidates(model, users: DataFrame, products: DataFrame, n: int = 10,
     items = model.itemFactors.select(F.col("id").alias("product_idx"),
                                      F.col("features").alias("_p")
                                      ).join(products.select("product_idx", "product_id"),
-                                            "product_idx")
-    # Users appear n + margin times each; popular items in many lists, so
-    # only the item side is salted.
-    named = join_dimension(flat.join(people, "user_idx"), items, "product_idx").select(
+                                            "product_idx").checkpoint(eager=True)
+    # Equal factors score alike: the n smallest ids stand for all items that share them.
+    alike = Window.partitionBy("_p").orderBy("product_id")
+    groups = (items.withColumn("_i", F.row_number().over(alike)).filter(F.col("_i") <= n)
+              .groupBy("_p").agg(F.collect_list("product_id").alias("product_id")))
+    first = items.orderBy("product_id").limit(n).agg(
+        F.collect_list(F.struct("_p", "product_id")).alias("first"))
+    proposed = (join_dimension(flat, items.select("product_idx", "_p"), "product_idx")
+                .select("user_idx", "_p").distinct().join(groups, "_p")
+                .select("user_idx", "_p", F.explode("product_id").alias("product_id")))
+    smallest = with_scalars(people.select("user_idx"), first).select(
+        "user_idx", F.explode("first").alias("f")).select("user_idx", "f._p", "f.product_id")
+    named = proposed.union(smallest).distinct().join(people, "user_idx").select(
         "user_id", "product_id",
         dot(F.transform("_u", lambda x: x.cast("double")),
             F.transform("_p", lambda x: x.cast("double"))).alias("score"),

@@ -37,7 +37,9 @@ def correlation_matrix(df: DataFrame, columns: tuple[str, ...] = STAT_COLUMNS) -
             if x == y:
                 value = F.when(sx > 0, F.lit(1.0))
             else:
-                value = F.when((sx > 0) & (sy > 0), F.covar_samp(xs, ys) / (sx * sy))
+                # Rounding can push a perfect correlation just past its bounds.
+                value = F.when((sx > 0) & (sy > 0), F.greatest(F.lit(-1.0), F.least(
+                    F.lit(1.0), F.covar_samp(xs, ys) / (sx * sy))))
             aggs.append(value.alias(f"{x}|{y}"))
     wide = df.agg(*aggs)
     cells = []
@@ -143,7 +145,7 @@ def box_summary(df: DataFrame, columns: tuple[str, ...] = ("avg_rating", "price"
 
 
 def approx_box_summary(df: DataFrame, columns: tuple[str, ...] = ("avg_rating", "price"),
-                       accuracy: int = 1000) -> DataFrame:
+                       accuracy: int = 10_000) -> DataFrame:
     """Quartiles with rank error at most 1 / ``accuracy`` of n, and whiskers.
 
     ``percentile_approx`` merges per-task sketches, so its memory does not
@@ -285,14 +287,15 @@ def _sql_poly(x: str, coefs: tuple[float, ...]) -> str:
 
 
 def _sql_norm_cdf(z: str) -> str:
-    from shopsight.functions.columns import _ERF_A, _ERF_P
+    from shopsight.functions import columns as c
 
     x = f"(abs({z}) / {2.0 ** 0.5!r})"
-    t = f"(1.0 / (1.0 + {_ERF_P!r} * {x}))"
-    a1, a2, a3, a4, a5 = (repr(a) for a in _ERF_A)
-    poly = f"({t} * ({a1} + {t} * ({a2} + {t} * ({a3} + {t} * ({a4} + {t} * {a5})))))"
-    erf = f"(1.0 - {poly} * exp(-({x}) * ({x})))"
-    return f"(CASE WHEN ({z}) >= 0 THEN (1.0 + {erf}) / 2 ELSE (1.0 - {erf}) / 2 END)"
+    near, mid, far = (f"({_sql_poly(v, top)}) / ({_sql_poly(v, bottom)})" for v, (top, bottom) in (
+        (f"({x} * {x})", c._CODY_ERF), (x, c._CODY_MID), (f"(1.0 / ({x} * {x}))", c._CODY_FAR)))
+    tail = (f"(CASE WHEN {x} <= 0.46875 THEN 1.0 - {x} * {near} "
+            f"WHEN {x} <= 4.0 THEN exp(-{x} * {x}) * {mid} "
+            f"ELSE exp(-{x} * {x}) / {x} * ({c._ROOT_PI!r} - {far} / ({x} * {x})) END)")
+    return f"(CASE WHEN ({z}) >= 0 THEN 1.0 - {tail} / 2 ELSE {tail} / 2 END)"
 
 
 def _sql_norm_ppf(p: str) -> str:

@@ -44,20 +44,6 @@ def average_lift(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.average_lift(baskets.association_rules(order_basket_model(t)))
 
 
-def user_basket_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Frequent product sets over customers' lifetime baskets.
-
-    At the 0.0005 support share a lifetime basket of a few hundred products
-    makes the itemset count explode, so the threshold is floored at 5% of
-    customers, which keeps the mined sets to those a real share of the
-    clientele buys.
-    """
-    t = ShopTables(spark, source_dir)
-    model, _, _ = baskets.fit_fp_growth(aggregates.user_baskets(t.interactions),
-                                        min_support=0.0005, min_count=2, floor_share=0.05)
-    return baskets.frequent_itemsets(model)
-
-
 def _stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product statistics, materialized once: quartiles, fences and
     moments each read them again, and the table has one row per product."""

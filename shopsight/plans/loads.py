@@ -124,19 +124,17 @@ def incremental_interactions(spark: SparkSession, table_root: str) -> DataFrame:
 
 def review_incremental_load(spark: SparkSession, source_dir: str,
                             cutoffs: list[dt.datetime] | None = None) -> DataFrame:
-    """Load all reviews in runs cut at ``cutoffs`` (default: every 90 days of
-    load time up to the latest load), and return the interactions table.
+    """Load all reviews in runs cut at ``cutoffs`` (default: every 90 days
+    back from the latest load), and return the interactions table.
     """
     t = ShopTables(spark, source_dir)
     table_root = f"{warehouse(spark, source_dir)}/incremental_reviews"
     if cutoffs is None:
         bounds = t.reviews.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi"))
         lo, hi = bounds.first()
-        cutoffs = []
-        step = lo
-        while step < hi:
-            step = step + dt.timedelta(days=90)
-            cutoffs.append(min(step, hi))
+        cutoffs = [] if hi is None else [hi]
+        while cutoffs and cutoffs[0] - lo > dt.timedelta(days=90):
+            cutoffs.insert(0, cutoffs[0] - dt.timedelta(days=90))
     for cutoff in cutoffs:
         incremental_review_run(spark, t.reviews, t.dimension, table_root, cutoff)
     return incremental_interactions(spark, table_root)

@@ -28,10 +28,6 @@ from shopsight.sources.sinks import (
     write_version,
 )
 
-# How far back a batch looks for earlier copies of its keys.  Re-deliveries
-# arrive within hours of the first copy; four days leaves a wide margin.
-REDELIVERY_LOOKBACK = dt.timedelta(days=4)
-
 
 def _stream(spark: SparkSession, path: str, schema, files_per_batch: int | None) -> DataFrame:
     """Stream the Parquet table at ``path``: a folder of files (new files
@@ -82,14 +78,11 @@ def store_new_rows(spark: SparkSession, batch: DataFrame, batch_id: int, key: st
     low, high = fresh.agg(F.min(order), F.max(order)).first()
     if low is None:
         return None
-    since = low - REDELIVERY_LOOKBACK
-
-    def overlaps(record: dict) -> bool:
-        return "high" not in record or dt.datetime.fromisoformat(record["high"]) >= since
-
-    stored = read_runs(spark, table_dir + "/rows", table_dir, schema, keep=overlaps)
-    recent = stored.filter(F.col(order) >= F.lit(since)).select(key)
-    new = fresh.join(recent, key, "left_anti").persist()
+    # A copy may come any time later.  Stored keys are first cut to the batch's own, so that only
+    # their column is scanned while the batch is small enough to broadcast.
+    stored = read_runs(spark, table_dir + "/rows", table_dir, schema).select(key)
+    seen = stored.join(fresh.select(key), key, "left_semi")
+    new = fresh.join(seen, key, "left_anti").persist()
     tables = {"rows": new}
     dirs = {"rows": table_dir + "/rows"}
     for name, make in (extra or {}).items():
@@ -133,8 +126,7 @@ def click_stream_sequences(spark: SparkSession, source: str, out_dir: str,
 
     Only customers with events in batches committed since the last
     published version are rebuilt, from all their stored events, with the
-    batch operator (which also collapses any copy that arrived after the
-    look-back); everyone else keeps their published row.  Returns the
+    batch operator (which would collapse repeated copies, too); everyone else keeps their published row.  Returns the
     current table.
     """
     ingest_clicks(spark, source, out_dir, files_per_batch)

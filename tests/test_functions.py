@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from statistics import NormalDist
 
 import pytest
@@ -18,7 +19,7 @@ def test_normal_functions_match_python(spark):
                     norm_cdf(norm_ppf(F.col("p"))).alias("back")).collect()
     for r in got:
         assert r.q == pytest.approx(NormalDist().inv_cdf(r.p), abs=1e-9)
-        assert r.back == pytest.approx(r.p, abs=2e-7)
+        assert r.back == pytest.approx(r.p, rel=1e-9)
 
 
 def test_ppf_outside_unit_interval_is_null(spark):
@@ -31,3 +32,11 @@ def test_key_hash_matches_md5(spark):
     got = df.select(key_hash(42, "a", "b")).first()[0]
     want = int(hashlib.md5(b"42:10000003771:100010220").hexdigest()[:8], 16)
     assert got == want
+
+
+def test_norm_cdf_is_exact_in_both_tails(spark):
+    points = [i / 8 for i in range(-48, 49)]
+    got = spark.createDataFrame([(z,) for z in points], "z double").select(
+        "z", norm_cdf(F.col("z")).alias("p")).collect()
+    for r in got:
+        assert r.p == pytest.approx(math.erfc(-r.z / 2 ** 0.5) / 2, rel=1e-12)

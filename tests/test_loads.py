@@ -90,4 +90,3 @@ def test_basket_threshold_rule():
 
     assert support_count(1500, 0.0005, 2) == 2
     assert support_count(100_000, 0.0005, 2) == 50
-    assert support_count(691, 0.0005, 2, floor_share=0.05) == 35
