@@ -21,7 +21,7 @@ Splitter = Callable[[bytes], Iterable[bytes | str]]
 
 COUNTED = pa.schema([("piece", pa.binary()), ("n", pa.int64())])
 # Bounds of the table that every task holds: pieces, and bytes of one piece.
-HEAD_PIECES, HEAD_BYTES = 300_000, 48
+HEAD_PIECES, HEAD_BYTES = 200_000, 48
 
 
 def count_pieces(texts: DataFrame, split: Splitter, flush: int = 500_000) -> DataFrame:
@@ -57,6 +57,12 @@ def most_frequent(counts: DataFrame) -> DataFrame:
             .orderBy(F.desc("n"), "piece").limit(HEAD_PIECES))
 
 
+def value_table(values: DataFrame) -> dict[bytes, float]:
+    """piece and value of a table of bounded size, brought to the driver in packed form."""
+    table = values.select("piece", "value").toArrow()
+    return dict(zip(table.column(0).to_pylist(), table.column(1).to_pylist()))
+
+
 def spread_pieces(texts: DataFrame, split: Splitter, head: dict[bytes | str, float],
                   extra: Callable[[list[bytes]], Iterable[float]] | None = None) -> DataFrame:
     """The texts' sums of the values in ``head``, and their other pieces one a line.

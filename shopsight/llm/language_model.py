@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.llm.corpus import read, stored, texts
-from shopsight.llm.frequencies import count_pieces, most_frequent, spread_pieces, sum_values
+from shopsight.llm.frequencies import (
+    count_pieces,
+    most_frequent,
+    spread_pieces,
+    sum_values,
+    value_table,
+)
 
 END = b"\n"  # closes every text; inside, words are separated by one space
 ORDER = 5  # bytes of the longest context
@@ -72,7 +78,7 @@ def count_grams(corpus: DataFrame, flush: int = 4_000_000) -> DataFrame:
             .groupBy("gram").agg(F.sum("n").alias("n")))
 
 
-def grow_tree(counts: DataFrame, min_gain: float = 1.0, max_states: int = 150_000) -> DataFrame:
+def grow_tree(counts: DataFrame, min_gain: float = 1.0, max_states: int = 100_000) -> DataFrame:
     """The contexts worth keeping, with their next-symbol counts.
 
     A context is kept if coding its own successors by their own distribution
@@ -167,13 +173,13 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     corpus = texts(docs)
     training = texts(docs.where(~F.coalesce(held_out, F.lit(False))))
-    tree = grow_tree(count_grams(training)).toPandas()
-    model = training.sparkSession.sparkContext.broadcast(
-        SuffixTree(tree["size"].to_numpy(), tree["gram"].to_numpy(), tree["n"].to_numpy()))
+    tree = SuffixTree(*(c.to_numpy() for c in grow_tree(count_grams(training)).toArrow().columns))
+    model = training.sparkSession.sparkContext.broadcast(tree)
+    del tree
     vocabulary = stored(count_pieces(training, tokens).withColumn(
         "value", F.log10(F.col("n") + F.lit(1.0))), "words")
     total = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = {bytes(r.piece): r.value for r in most_frequent(vocabulary).collect()}
+    head = value_table(most_frequent(vocabulary))
     spread = spread_pieces(corpus, tokens, head, lambda found: model.value.scores(found))
     return sum_values(spread, vocabulary).select(
         "doc_id", F.col("n_pieces").alias("n_tokens"), "n_known",

@@ -19,6 +19,7 @@ from shopsight.llm.frequencies import (
     most_frequent,
     spread_pieces,
     sum_values,
+    value_table,
 )
 
 # How byte-level vocabularies cut a text into pre-tokens, which tokens never cross.
@@ -79,8 +80,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, sample_docs: int = 10_000
     corpus = texts(docs)
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_docs)
     sample = corpus.join(F.broadcast(chosen), "doc_id", "left_semi")
-    head = {bytes(r.piece).decode(): r.value
-            for r in tokenized(most_frequent(count_pieces(sample, split))).collect()}
+    head = {piece.decode(): value for piece, value in value_table(
+        tokenized(most_frequent(count_pieces(sample, split)))).items()}
     spread = stored(spread_pieces(corpus, split, head), "pre-tokens")
     vocabulary = tokenized(spread.where("times is not null").select("piece").distinct())
     return sum_values(spread, vocabulary).select(
