@@ -53,7 +53,7 @@ def _with_share(counts: DataFrame) -> DataFrame:
 
 
 def rollup_stats(rollup: DataFrame) -> DataFrame:
-    """:func:`product_stats` from a per-product rollup."""
+    """Mean rating, price and review count per product, from its rollup."""
     return rollup.select(
         "product_id",
         (F.col("rating_sum") / F.col("reviews")).cast("double").alias("avg_rating"),
@@ -63,7 +63,7 @@ def rollup_stats(rollup: DataFrame) -> DataFrame:
 
 
 def rollup_norms(rollup: DataFrame) -> DataFrame:
-    """:func:`item_norms` from a per-product rollup."""
+    """Euclidean norm of each product's ratings, repeats included, from its rollup."""
     return rollup.select("product_id",
                          F.sqrt(F.col("rating_sq_sum").cast("double")).alias("norm"))
 
@@ -85,21 +85,6 @@ def monthly_interactions(interactions: DataFrame) -> DataFrame:
     )
 
 
-def product_stats(interactions: DataFrame) -> DataFrame:
-    """Per reviewed product: mean rating, catalog price and review count."""
-    return interactions.groupBy("product_id").agg(
-        F.avg("rating").cast("double").alias("avg_rating"),
-        F.max("price").alias("price"),
-        F.count(F.lit(1)).alias("total_reviews"),
-    )
-
-
-def item_norms(interactions: DataFrame) -> DataFrame:
-    """Euclidean norm of each product's ratings, repeats included."""
-    r = F.col("rating").cast("double")
-    return interactions.groupBy("product_id").agg(F.sqrt(F.sum(r * r)).alias("norm"))
-
-
 def baskets(interactions: DataFrame, key: str) -> DataFrame:
     """Distinct products per ``key`` (a customer or an order), ascending.
 

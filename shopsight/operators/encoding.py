@@ -79,8 +79,7 @@ def encode_attributes(complete: DataFrame) -> DataFrame:
     cats = frequency_codes(complete, "category", "category_idx", "_n").drop("_n")
     brands = frequency_codes(complete, "brand", "brand_idx", "_n").drop("_n")
     return (
-        complete.join(cats, "category")
-        .join(brands, "brand")
+        join_dimension(join_dimension(complete, cats, "category"), brands, "brand")
         .select("product_id", "category_idx", "brand_idx")
     )
 

@@ -47,7 +47,8 @@ def complete_products(dimension: DataFrame) -> DataFrame:
     )
 
 
-def review_status(reviews: DataFrame, dimension: DataFrame) -> DataFrame:
+def review_status(reviews: DataFrame, dimension: DataFrame, more: tuple[str, ...] = ()
+                  ) -> DataFrame:
     """Each distinct review with its catalog attributes and rejection reason.
 
     Rows sharing a review_id are re-deliveries and count once.  ``reason``
@@ -55,10 +56,11 @@ def review_status(reviews: DataFrame, dimension: DataFrame) -> DataFrame:
     'rating_out_of_range' and 'unknown_product' that applies.  The join to
     the dimension salts the hottest products (see :func:`join_dimension`),
     found by a one-column scan of the raw reviews, so a bestseller holding
-    a tenth of all reviews does not land in one task.
+    a tenth of all reviews does not land in one task.  ``more`` names further
+    review columns to carry along.
     """
     distinct = reviews.select(
-        "review_id", "user_id", "product_id", "order_id", "rating", "interaction_date"
+        "review_id", "user_id", "product_id", "order_id", "rating", "interaction_date", *more
     ).dropDuplicates(["review_id"])
     dim = dimension.select(*DIMENSION_COLUMNS).withColumn("_known", F.lit(True))
     hot = hot_keys(reviews.select("product_id"), "product_id", 0.001)
@@ -102,9 +104,9 @@ def product_rollup(rated: DataFrame, dimension: DataFrame) -> DataFrame:
     return per.join(dimension.select("product_id", "category", "price"), "product_id")
 
 
-def valid_interactions(status: DataFrame) -> DataFrame:
+def valid_interactions(status: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """The interactions table: valid reviews with catalog attributes."""
-    return status.filter(F.col("reason").isNull()).select(*INTERACTION_COLUMNS)
+    return status.filter(F.col("reason").isNull()).select(*INTERACTION_COLUMNS, *more)
 
 
 def quarantined(status: DataFrame) -> DataFrame:
@@ -114,6 +116,31 @@ def quarantined(status: DataFrame) -> DataFrame:
     )
 
 
+def purchase_day_prices(interactions: DataFrame, products: DataFrame, hot: DataFrame) -> DataFrame:
+    """Each interaction with the listing version in force on its day (UTC).
+
+    That is the latest one listed before the day's end, or the earliest if
+    all came later.  Rows listed at one moment count as one version, the
+    smallest by name, category, brand and price.  Undated interactions get
+    none.  A product's versions travel as one short list, so the reviews are
+    joined once, with the products in ``hot`` salted.
+    """
+    versions = (
+        products.filter(F.col("listed_at").isNotNull()).groupBy("product_id", "listed_at")
+        .agg(F.min(F.struct("product_name", "category", "brand", "price")).alias("v"))
+        .groupBy("product_id")
+        .agg(F.array_sort(F.collect_list(F.struct("listed_at", "v.price"))).alias("versions"))
+    )
+    day_end = (F.unix_date("interaction_date").cast("bigint") + 1) * 86_400_000_000
+    listed = F.filter("versions", lambda v: F.unix_micros(v["listed_at"]) < day_end)
+    chosen = F.when(F.col("interaction_date").isNotNull(), F.coalesce(
+        F.try_element_at(listed, F.lit(-1)), F.try_element_at("versions", F.lit(1))))
+    rows = interactions.select("review_id", "user_id", "product_id", "interaction_date")
+    return (join_dimension(rows, versions, "product_id", how="left", hot=hot)
+            .withColumn("v", chosen)
+            .select("review_id", "user_id", "product_id", "interaction_date", "v.listed_at", "v.price"))
+
+
 def review_load(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Valid, enriched interactions from raw reviews and raw listings."""
     return valid_interactions(review_status(reviews, product_dimension(products)))
@@ -205,3 +232,16 @@ SELECT r.product_id, coalesce(d.product_name, '{MISSING_PRODUCT_NAME}') AS produ
        d.product_id IS NOT NULL AS found
 FROM (SELECT DISTINCT product_id FROM reviews WHERE product_id IS NOT NULL) r
 LEFT JOIN dimension d ON r.product_id = d.product_id"""
+
+PURCHASE_DAY_PRICES_SQL = f"""WITH {INTERACTIONS_CTE},
+versions AS (
+  SELECT DISTINCT ON (product_id, listed_at) product_id, listed_at, price FROM products
+  ORDER BY product_id, listed_at, product_name NULLS FIRST, category NULLS FIRST,
+           brand NULLS FIRST, price NULLS FIRST)
+SELECT i.review_id, i.user_id, i.product_id, i.interaction_date, v.listed_at, v.price
+FROM interactions i LEFT JOIN versions v
+  ON v.product_id = i.product_id AND i.interaction_date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY i.review_id ORDER BY
+  v.listed_at < i.interaction_date + INTERVAL 1 DAY DESC,
+  CASE WHEN v.listed_at < i.interaction_date + INTERVAL 1 DAY THEN -epoch_us(v.listed_at)
+       ELSE epoch_us(v.listed_at) END) = 1"""

@@ -35,16 +35,20 @@ def catalog_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_latest(spark, table)
 
 
-def publish_reviews(spark: SparkSession, source_dir: str) -> tuple[str, str]:
-    """Validate reviews once and publish interactions and quarantine.
+def publish_reviews(spark: SparkSession, source_dir: str, fmt: str = "parquet",
+                    more: tuple[str, ...] = ()) -> tuple[str, str]:
+    """Validate reviews once and publish interactions (with the review columns
+    ``more``) and quarantine.
 
     The validated reviews are persisted for the two writes, so the input is
     read and joined once.
     """
     base = warehouse(spark, source_dir)
-    status = ShopTables(spark, source_dir).status.persist(StorageLevel.MEMORY_AND_DISK)
+    t = ShopTables(spark, source_dir, fmt)
+    status = prepare.review_status(t.reviews, t.dimension, more).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
-        write_version(prepare.valid_interactions(status), f"{base}/interactions")
+        write_version(prepare.valid_interactions(status, more), f"{base}/interactions")
         write_version(prepare.quarantined(status), f"{base}/review_quarantine")
     finally:
         status.unpersist()
@@ -57,10 +61,18 @@ def review_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_latest(spark, interactions)
 
 
+def csv_review_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish interactions with their review texts, and the quarantine, from
+    CSV exports of reviews and products; return the interactions."""
+    interactions, _ = publish_reviews(spark, source_dir, "csv", ("review_text",))
+    return read_latest(spark, interactions)
+
+
 def review_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the interactions and quarantine tables; return the quarantine."""
-    _, quarantine = publish_reviews(spark, source_dir)
-    return read_latest(spark, quarantine)
+    """Publish the quarantine table and return it."""
+    table = f"{warehouse(spark, source_dir)}/review_quarantine"
+    write_version(prepare.quarantined(ShopTables(spark, source_dir).status), table)
+    return read_latest(spark, table)
 
 
 INTERACTIONS_SCHEMA = (

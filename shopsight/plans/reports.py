@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.operators import aggregates, content, encoding, prepare, ranking
-from shopsight.plans.tables import AS_OF, ShopTables
+from shopsight.operators import aggregates, content, embeddings, encoding, prepare, ranking
+from shopsight.plans.tables import AS_OF, ShopTables, output_root
+from shopsight.sources import read_table
 
 
 def complete_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,13 +130,13 @@ def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
 def same_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five other products in each customer's anchor category."""
     t = ShopTables(spark, source_dir)
-    return content.same_category(t.dimension, t.anchors)
+    return content.same_category(t.dimension, t.buyer_anchors)
 
 
 def same_brand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five other products of each customer's anchor brand."""
     t = ShopTables(spark, source_dir)
-    return content.same_brand(t.dimension, t.anchors)
+    return content.same_brand(t.dimension, t.buyer_anchors)
 
 
 def cosine_similar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,3 +144,22 @@ def cosine_similar(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ShopTables(spark, source_dir)
     complete = prepare.complete_products(t.dimension).checkpoint(eager=True)
     return content.cosine_similar(complete, encoding.encode_attributes(complete), t.anchors)
+
+
+def house_catalog_similar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five most similar products for every complete product of the partner's catalog."""
+    output_root(spark)
+    catalog = prepare.product_dimension(read_table(spark, source_dir, "house_catalog"))
+    complete = prepare.complete_products(catalog).checkpoint(eager=True)
+    return content.cosine_similar(complete, encoding.encode_attributes(complete), complete)
+
+
+def purchase_day_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every valid purchase with the price that was listed on its day."""
+    t = ShopTables(spark, source_dir)
+    return prepare.purchase_day_prices(t.interactions, t.products, t.hot_products)
+
+
+def click_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer's visits: clicks at most 30 minutes apart."""
+    return embeddings.click_sessions(embeddings.distinct_events(ShopTables(spark, source_dir).click_log))

@@ -50,26 +50,27 @@ class ShopTables:
     a job runs an action.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
         self.spark = spark
+        self.fmt = fmt
         self.source_dir = source_dir
         output_root(spark)
 
     @cached_property
     def products(self) -> DataFrame:
-        return read_table(self.spark, self.source_dir, "products")
+        return read_table(self.spark, self.source_dir, "products", self.fmt)
 
     @cached_property
     def reviews(self) -> DataFrame:
-        return read_table(self.spark, self.source_dir, "reviews")
+        return read_table(self.spark, self.source_dir, "reviews", self.fmt)
 
     @cached_property
     def click_log(self) -> DataFrame:
-        return read_table(self.spark, self.source_dir, "click_log")
+        return read_table(self.spark, self.source_dir, "click_log", self.fmt)
 
     @cached_property
     def requests(self) -> DataFrame:
-        return read_table(self.spark, self.source_dir, "shopper_requests")
+        return read_table(self.spark, self.source_dir, "shopper_requests", self.fmt)
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -113,3 +114,10 @@ class ShopTables:
         checkpoint folder: most jobs read it several times (hot-key counts,
         joins), and recomputing it means re-reading three tables."""
         return ranking.anchor_products(self.interactions, self.customers).checkpoint(eager=True)
+
+    @cached_property
+    def buyer_anchors(self) -> DataFrame:
+        """Anchors of the customers with valid interactions only, for lists
+        that others do not get; reads neither clicks nor requests."""
+        buyers = self.interactions.select("user_id").filter("user_id is not null").distinct()
+        return ranking.anchor_products(self.interactions, buyers).checkpoint(eager=True)

@@ -60,7 +60,10 @@ SHOPPER_REQUESTS_SCHEMA = StructType(
     ]
 )
 
+HOUSE_CATALOG_SCHEMA = StructType([f for f in PRODUCTS_SCHEMA if f.name != "description"])
+
 SCHEMAS = {
+    "house_catalog": HOUSE_CATALOG_SCHEMA,
     "products": PRODUCTS_SCHEMA,
     "reviews": REVIEWS_SCHEMA,
     "click_log": CLICK_LOG_SCHEMA,

@@ -85,6 +85,13 @@ def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet",
     return folder
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV files with a header row that ``read_csv`` gives back unchanged."""
+    (df.write.option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+
+
 def latest_meta(spark: SparkSession, table_dir: str) -> dict | None:
     """Marker data of the current version, or None before the first one."""
     marked = [int(n) for n in _list(spark, table_dir + "/_versions") if n.isdigit()]

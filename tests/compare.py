@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("products", "reviews", "click_log", "shopper_requests")
+TABLES = ("products", "reviews", "click_log", "shopper_requests", "house_catalog")
 
 
 def _norm(v):

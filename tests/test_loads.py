@@ -57,15 +57,29 @@ def test_csv_round_trip_with_declared_schema(spark):
 
     # Made-up catalog rows, including a null brand and a trailing space.
     rows = [(1, "Kettle", "Kitchen", "Acme", 20.0, None, None),
-            (2, "Lamp", "Home ", None, 10.5, "warm light", None)]
+            (2, "Lamp", "Home ", None, 10.5, "warm light", None),
+            (3, ' say "hi", ', "", "a\\", 0.1, 'two\nlines\r\n"x"\\"', dt.datetime(2024, 5, 1, 2, 3, 4, 5678))]
     df = spark.createDataFrame(rows, PRODUCTS_SCHEMA)
     table = tempfile.mkdtemp(prefix="csv-") + "/products"
-    (df.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(table + "/export"))
+    sinks.write_csv(df, table + "/export")
     back = read_csv(spark, table + "/export", PRODUCTS_SCHEMA)
-    assert sorted(back.collect()) == sorted(df.collect())
+    assert back.orderBy("product_id").collect() == df.orderBy("product_id").collect()
     inferred = read_csv(spark, table + "/export")
-    assert inferred.count() == 2
+    assert inferred.count() == 3
+
+
+def test_reviews_load_alike_from_csv(spark):
+    from shopsight.sources import read_table
+
+    source, exports = data_dir("sf0.001"), tempfile.mkdtemp(prefix="csv-")
+    for name in ("products", "reviews"):
+        sinks.write_csv(read_table(spark, source, name), f"{exports}/{name}.csv")
+    got = loads.csv_review_load(spark, exports)
+    want = loads.review_load(spark, source)
+    assert canonical(got.drop("review_text").collect()) == canonical(want.collect())
+    texts = read_table(spark, source, "reviews").select("review_id", "review_text").distinct()
+    kept = got.select("review_id", "review_text")
+    assert kept.exceptAll(texts).isEmpty()
 
 
 def test_version_metadata_and_run_filter(spark):

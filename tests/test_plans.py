@@ -48,3 +48,10 @@ def test_per_product_reports_aggregate_before_the_catalog_join(spark):
     assert join_at > 0
     below_join = text[join_at:]
     assert "HashAggregate" in below_join and "_salt" not in text
+
+
+def test_content_lists_read_neither_clicks_nor_requests(spark, tmp_path):
+    for name in ("products", "reviews"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir('sf0.001')}/{name}.parquet")
+    assert reports.same_category(spark, str(tmp_path)).count() > 0
+    assert reports.same_brand(spark, str(tmp_path)).count() > 0
