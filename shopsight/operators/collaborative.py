@@ -90,9 +90,11 @@ def als_predict(model, test: DataFrame, users: DataFrame, products: DataFrame,
 
 
 def als_candidates(model, users: DataFrame, products: DataFrame, n: int = 10,
-                   margin: int = 10) -> DataFrame:
+                   margin: int = 10, customers: DataFrame | None = None) -> DataFrame:
     """The ``n`` best products per trained customer, already-rated kept.
 
+    ``customers`` (distinct user_id) limits the scoring to those it holds.
+
     MLlib's blocked top-k scoring proposes ``n + margin`` items per user in
     single precision; ``margin`` covers its rounding.  Of tied items it takes
     any, so two things are added: items with the same factors as a proposed
@@ -100,7 +102,11 @@ def als_candidates(model, users: DataFrame, products: DataFrame, n: int = 10,
     that score 0 for a customer with fewer than n positive scores.  All are
     scored in double precision and ranked, ties by product_id.
     """
-    recs = model.recommendForAllUsers(n + margin)
+    if customers is None:
+        recs = model.recommendForAllUsers(n + margin)
+    else:
+        users = users.join(customers, "user_id", "left_semi")
+        recs = model.recommendForUserSubset(users.select("user_idx"), n + margin)
     flat = recs.select("user_idx", F.explode("recommendations").alias("r")).select(
         "user_idx", F.col("r.product_idx").alias("product_idx")
     ).checkpoint(eager=True)

@@ -9,8 +9,6 @@ request; ``insight_report`` gathers the numbers behind the report charts.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +19,18 @@ from shopsight.operators import (
     collaborative,
     content,
     embeddings,
+    encoding,
     evaluation,
+    prepare,
     ranking,
     routing,
     segments,
     statistics,
 )
-from shopsight.operators.joins import with_scalars
+from shopsight.operators.joins import join_dimension, with_scalars
+from shopsight.plans import serving
 from shopsight.plans.loads import warehouse
-from shopsight.plans.models import ALS_ITERS, ALS_RANK, ALS_REG, SEED, RatingData, \
-    embedding_sentences
+from shopsight.plans.models import ALS_ITERS, ALS_RANK, ALS_REG, SEED, RatingData
 from shopsight.plans.tables import AS_OF, ShopTables
 from shopsight.sources import read_latest, write_version
 from shopsight.sources.sinks import append_run, committed_runs, read_runs
@@ -91,52 +91,22 @@ def model_training(spark: SparkSession, source_dir: str) -> DataFrame:
     mine rules, cluster customers, learn embeddings, save the models and
     append their quality to the run history."""
     t = ShopTables(spark, source_dir)
-    base = warehouse(spark, source_dir)
     data = RatingData(t)
-    grid, best_model, best = collaborative.als_tune(
-        data.train, data.users, data.products, seed=SEED,
-        hot_users=data.hot_users, hot_products=data.hot_products,
-    )
-    write_version(grid, f"{base}/als_tuning")
-    rank, reg, iters, _ = best
-    model = data.fit(rank, reg, iters, SEED)
-    model.save(f"{base}/models/als/{uuid.uuid4().hex}")
-    w2v, vectors = embeddings.product_embeddings(embedding_sentences(t), seed=SEED)
-    w2v.save(f"{base}/models/word2vec/{uuid.uuid4().hex}")
-    write_version(vectors, f"{base}/product_vectors")
+    model, (rank, reg, iters, _) = serving.tune_als(t, data)
+    serving.publish_vectors(t)
     params = {"rank": rank, "reg_param": reg, "max_iter": iters, "seed": SEED, "tuned": True}
     rows = _quality(t, data, model, params)
     return _append_history(spark, source_dir, evaluation.model_scorecard(spark, rows))
 
 
-def _tuned_setting(spark: SparkSession, source_dir: str, data: RatingData) -> tuple:
-    """The last published tuning winner, or a fresh tuning run."""
-    try:
-        grid = read_latest(spark, f"{warehouse(spark, source_dir)}/als_tuning")
-        row = grid.filter("is_best").first()
-        return row["rank"], row["reg_param"], row["max_iter"]
-    except FileNotFoundError:
-        _, _, best = collaborative.als_tune(data.train, data.users, data.products, seed=SEED,
-                                            hot_users=data.hot_users,
-                                            hot_products=data.hot_products)
-        return best[:3]
-
-
-def _candidates(data: RatingData, model) -> DataFrame:
-    cands = collaborative.als_candidates(model, data.users, data.products, n=10)
-    return cands.select("user_id", "product_id", F.col("score").alias("raw"))
-
-
 def recommendation_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish every customer's top-5 plain and boosted lists from the tuned
     factorization; return both lists, tagged by ``list``."""
     t = ShopTables(spark, source_dir)
-    data = RatingData(t)
-    rank, reg, iters = _tuned_setting(spark, source_dir, data)
-    cands = _candidates(data, data.fit(rank, reg, iters, SEED)).persist(
+    cands = serving.raw_candidates(*serving.saved_als(t, serving.TUNED)).persist(
         StorageLevel.MEMORY_AND_DISK)
     plain = collaborative.als_recommendations(cands, t.dimension)
-    hybrid = collaborative.hybrid_recommendations(cands, t.dimension, t.anchors)
+    hybrid = collaborative.hybrid_recommendations(cands, t.dimension, t.buyer_anchors)
     base = warehouse(spark, source_dir)
     write_version(plain, f"{base}/recommendations_plain")
     write_version(hybrid, f"{base}/recommendations_hybrid")
@@ -162,31 +132,41 @@ def _as_list(df: DataFrame, name: str) -> DataFrame:
 
 def customer_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per known customer: segment, anchor, and the product lists
-    of every recommender (trending, same category, same brand,
-    collaborative, hybrid, bought together, embedding neighbours)."""
+    of every recommender (trending, same category, same brand, similar by
+    attributes, collaborative, hybrid, bought together, similar by clicks).
+    A shop without basket rules gets products of the anchor's category as
+    ``bought_together``.  Published models are used where there are any."""
     t = ShopTables(spark, source_dir)
     anchors = t.anchors.persist(StorageLevel.MEMORY_AND_DISK)
     rfm = aggregates.rfm(t.interactions, AS_OF)
     clusters = segments.kmeans_segments(segments.scale_features(rfm), rfm, k=3, seed=SEED)
     labels = segments.label_segments(clusters)
     profile = segments.customer_profiles(t.customers, clusters, labels)
-    data = RatingData(t)
-    cands = _candidates(data, data.fit()).persist(StorageLevel.MEMORY_AND_DISK)
+    cands = serving.raw_candidates(
+        *serving.saved_als(t, serving.TUNED, serving.DEFAULT)).persist(StorageLevel.MEMORY_AND_DISK)
     plain = collaborative.als_recommendations(cands, t.dimension)
     hybrid = collaborative.hybrid_recommendations(cands, t.dimension, anchors)
     trending = ranking.trending_products(t.interactions, t.dimension, 5)
     fp_model, _, _ = baskets.fit_fp_growth(aggregates.order_baskets(t.interactions))
-    together = baskets.bought_together(baskets.association_rules(fp_model), t.dimension)
-    _, vectors = embeddings.product_embeddings(embedding_sentences(t), seed=SEED)
-    neighbors = embeddings.embedding_neighbors(vectors, anchors, t.dimension)
-    near = anchors.select("user_id", F.col("product_id").alias("anchor_id")).join(
-        neighbors.select("anchor_id", "rank", "product_id"), "anchor_id"
-    )
+    rules = baskets.association_rules(fp_model)
+    together = baskets.bought_together(rules, t.dimension)
+    instead = baskets.bought_together_fallback(rules, t.dimension, anchors)
+    complete = prepare.complete_products(t.dimension).checkpoint(eager=True)
+    alike = content.cosine_similar(complete, encoding.encode_attributes(complete), anchors)
+    neighbors = embeddings.embedding_neighbors(serving.saved_vectors(t), anchors, t.dimension)
+
+    owners = anchors.select("user_id", F.col("product_id").alias("anchor_id"))
+
+    def by_anchor(found: DataFrame) -> DataFrame:
+        """The neighbours of each anchor product as one list."""
+        return _as_list(found.withColumnRenamed("anchor_id", "user_id"), "near").withColumnRenamed(
+            "user_id", "anchor_id")
+
     shared = with_scalars(
         trending.agg(F.transform(F.array_sort(F.collect_list(
             F.struct("rank", "product_id"))), lambda e: e["product_id"]).alias("trending")),
         together.agg(F.transform(F.array_sort(F.collect_list(
-            F.struct("rank", "consequent"))), lambda e: e["consequent"]).alias("bought_together")))
+            F.struct("rank", "consequent"))), lambda e: e["consequent"]).alias("together")))
     panel = (
         profile.join(anchors.select("user_id", F.col("product_id").alias("anchor_id"),
                                     "has_history"), "user_id", "left")
@@ -195,9 +175,14 @@ def customer_panel(spark: SparkSession, source_dir: str) -> DataFrame:
         .join(_as_list(content.same_brand(t.dimension, anchors), "same_brand"), "user_id", "left")
         .join(_as_list(plain, "collaborative"), "user_id", "left")
         .join(_as_list(hybrid, "hybrid"), "user_id", "left")
-        .join(_as_list(near, "similar_by_clicks"), "user_id", "left")
+        .join(_as_list(instead, "instead"), "user_id", "left")
     )
-    panel = with_scalars(panel, shared)
+    for name, found in (("similar_by_attributes", alike), ("similar_by_clicks", neighbors)):
+        lists = join_dimension(owners, by_anchor(found), "anchor_id")
+        panel = panel.join(lists.select("user_id", F.col("near").alias(name)), "user_id", "left")
+    panel = with_scalars(panel, shared).withColumn(
+        "bought_together", F.when(F.size("together") > 0, F.col("together"))
+        .otherwise(F.col("instead"))).drop("together", "instead")
     path = f"{warehouse(spark, source_dir)}/customer_panel"
     write_version(panel, path)
     cands.unpersist()
@@ -211,9 +196,8 @@ def request_answering(spark: SparkSession, source_dir: str) -> DataFrame:
     recommendations."""
     t = ShopTables(spark, source_dir)
     intents = routing.classify_intent(t.requests).persist(StorageLevel.MEMORY_AND_DISK)
-    data = RatingData(t)
-    cands = _candidates(data, data.fit())
-    hybrid = collaborative.hybrid_recommendations(cands, t.dimension, t.anchors)
+    cands = serving.raw_candidates(*serving.saved_als(t, serving.TUNED, serving.DEFAULT))
+    hybrid = collaborative.hybrid_recommendations(cands, t.dimension, t.buyer_anchors)
     got = routing.retrieve_by_intent(
         intents, ranking.cheapest_products(t.dimension, 3),
         ranking.trending_products(t.interactions, t.dimension, 5), hybrid, k=3,
@@ -244,6 +228,9 @@ def insight_report(spark: SparkSession, source_dir: str) -> DataFrame:
             F.lit(None).cast("double"), F.col("interactions").cast("double")),
         stats.select(F.lit("product_scatter"), F.col("product_id").cast("string"),
                      F.lit("avg_rating_vs_price"), F.col("price"), F.col("avg_rating")),
+        stats.select(F.lit("product_reviews"), F.col("product_id").cast("string"),
+                     F.lit("total_reviews_vs_price"), F.col("price"),
+                     F.col("total_reviews").cast("double")),
         statistics.correlation_matrix(stats).select(
             F.lit("correlation"), F.col("x"), F.col("y"), F.lit(None).cast("double"),
             F.col("corr")),
@@ -254,10 +241,13 @@ def insight_report(spark: SparkSession, source_dir: str) -> DataFrame:
             F.lit("price_density"), F.col("point").cast("string"), F.lit("density"), F.col("x"),
             F.col("density")),
     ]
-    box = statistics.box_summary(stats)
-    for stat in ("n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker"):
-        parts.append(box.select(F.lit("box"), F.col("column"), F.lit(stat),
-                                F.lit(None).cast("double"), F.col(stat).cast("double")))
+    figures = ("n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker")
+    parts.append(statistics.box_summary(stats).select("column", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("name"), F.col(f).cast("double").alias("value")) for f in figures
+    ])).alias("f")).select(F.lit("box"), "column", "f.name", F.lit(None).cast("double"), "f.value"))
+    parts.append(statistics.sample_n(stats).select(
+        F.lit("product_sample"), F.col("product_id").cast("string"), F.lit("avg_rating_vs_price"),
+        F.col("price"), F.col("avg_rating")))
     sample = statistics.systematic_sample(stats)
     parts.append(statistics.qq_points(sample).select(
         F.lit("qq"), F.col("i").cast("string"), F.lit("price"), F.col("theoretical"),

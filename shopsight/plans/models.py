@@ -129,22 +129,10 @@ def embedding_sentences(t: ShopTables) -> DataFrame:
     return clicks
 
 
-def training_partitions(sentences: DataFrame, tokens_per_partition: int = 20_000_000,
-                        most: int = 64) -> int:
-    """Word2Vec partitions for a corpus: one per ``tokens_per_partition``
-    tokens, at least 1 and at most ``most``.  MLlib trains each partition
-    separately and averages, so small corpora keep one partition."""
-    tokens = sentences.agg(F.sum(F.size("click_sequence"))).first()[0] or 0
-    return int(min(most, max(1, tokens // tokens_per_partition)))
-
-
 def product_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """A 50-number vector per product learned from click sequences."""
-    t = ShopTables(spark, source_dir)
-    sentences = embedding_sentences(t)
-    _, vectors = embeddings.product_embeddings(sentences, size=50, min_count=1, iters=5,
-                                               seed=SEED,
-                                               partitions=training_partitions(sentences))
+    sentences = embedding_sentences(ShopTables(spark, source_dir))
+    _, vectors = embeddings.product_embeddings(sentences, size=50, min_count=1, iters=5, seed=SEED)
     return vectors
 
 
