@@ -22,12 +22,28 @@ def sentences(text: bytes) -> list[bytes]:
     return [part for a, b in zip([0, *ends], [*ends, len(text)]) if (part := text[a:b])]
 
 
-def find_repeated_runs(docs: DataFrame, size: int = 3, min_words: int = 15) -> DataFrame:
+def run_borders(lengths: list[int], size: int, min_words: int, long_words: int) -> list[tuple[int, int]]:
+    """First sentence and end of every run that is compared, for sentences of these ``lengths``.
+
+    The shortest runs from each sentence on and up to each sentence together
+    cover every longer run, to its last sentence.
+    """
+    n, words = len(lengths), np.cumsum([0, *lengths])
+    places = np.arange(n + 1)
+    stops = np.maximum(places[:-1] + size, np.searchsorted(words, words[:-1] + min_words))
+    starts = np.minimum(places[1:] - size, np.searchsorted(words, words[1:] - min_words, "right") - 1)
+    return sorted({*((a, b) for a, b in enumerate(stops.tolist()) if b <= n),
+                   *((a, b) for b, a in enumerate(starts.tolist(), 1) if a >= 0),
+                   *((a, a + 1) for a, length in enumerate(lengths) if length >= long_words)})
+
+
+def find_repeated_runs(docs: DataFrame, size: int = 2, min_words: int = 15,
+                       long_words: int = 50) -> DataFrame:
     """Sentences to remove, by document.
 
-    From every sentence on, the shortest run with at least ``size`` sentences
-    and ``min_words`` words is compared with all others, regardless of case
-    and white space.
+    Runs of at least ``size`` sentences and ``min_words`` words, and single
+    sentences of at least ``long_words`` words, are compared with all others,
+    regardless of case and white space.
     The run that comes first (by doc_id, then place) stays; all sentences that
     any other covers are to go.  Returns doc_id, positions (of sentences) and
     copied_from (the documents that hold the first runs), for documents with
@@ -42,10 +58,7 @@ def find_repeated_runs(docs: DataFrame, size: int = 3, min_words: int = 15) -> D
             for row, text in enumerate(batch.column(1).to_pylist()):
                 found = [part.split() for part in sentences(text.lower())]
                 codes = np.array([xxhash.xxh3_64_intdigest(b" ".join(p)) for p in found], np.uint64)
-                words = np.cumsum([0, *map(len, found)])
-                ends = np.maximum(np.arange(len(found)) + size,
-                                  np.searchsorted(words, words[:-1] + min_words))
-                for place, stop in enumerate(ends[ends <= len(found)].tolist()):
+                for place, stop in run_borders([*map(len, found)], size, min_words, long_words):
                     rows.append(row)
                     hashes.append(xxhash.xxh3_64_intdigest(codes[place:stop].tobytes()))
                     places.append(place)

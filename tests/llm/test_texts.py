@@ -164,6 +164,15 @@ def test_repeated_passages(spark, odd):
     assert sentences.find_repeated_runs(odd).count() >= 0 and suffixes.find_repeats(odd).count() >= 0
 
 
+def test_few_long_sentences_are_repeated_passages(spark):
+    shared = {"two": prose(50, 25), "one": prose(55, 55), "short end": f"{prose(20, 20)} {prose(8, 4)}"}
+    for passage in shared.values():
+        around = [prose(27) for _ in range(4)]
+        docs = documents(spark, [f"{around[0]} {passage} {around[1]}", f"{around[2]} {passage} {around[3]}"])
+        (changed,) = sentences.remove_repeated_runs(docs).collect()
+        assert (changed.doc_id, changed.text) == (1, f"{around[2]} {around[3]}")
+
+
 def test_language_model(spark, odd):
     texts = [prose(120) for _ in range(140)] + ODD[:9]
     docs = documents(spark, texts)
