@@ -115,10 +115,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, min_share:
 
     Texts are read as templates: numbers, units and names inside sentences
     become typed slots.  A document holds an item if at least ``min_share`` of
-    the item's windows of ``size`` words occur in it, counting only windows
-    whose slots are filled consistently: at one distance between the texts,
-    equal values in the item stand for equal values in the document and the
-    other way round.  Returns doc_id, item_id, windows (matched) and share.
+    the item's windows of ``size`` words occur in it.  Windows with the item's
+    own slot values always count.  Those with other values count if the slots
+    are filled consistently: at one distance between the texts, equal values
+    in the item stand for equal values in the document.  Returns doc_id, item_id, windows (matched) and share.
     Null and short texts match nothing; repeated rows of an id count once.
     """
     items = windows_of(benchmark.select(F.col("item_id").alias("id"), F.coalesce(
@@ -134,12 +134,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, min_share:
     pairs = (found.join(items, "window")
              .select(F.col("id").alias("doc_id"), "item_id", "at",
                      (F.col("position") - F.col("at")).alias("distance"),
+                     F.when(F.col("own") == F.col("slots"), F.col("at")).alias("copied"),
                      F.arrays_zip("own", "slots").alias("slots")))
     aligned = pairs.groupBy("doc_id", "item_id", "distance").agg(
-        F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    consistent = ((F.size("slots") == F.size(F.array_distinct("slots.own")))
-                  & (F.size("slots") == F.size(F.array_distinct("slots.slots"))))
-    return (aligned.where(consistent).groupBy("doc_id", "item_id")
+        F.collect_set("at").alias("at"), F.collect_set("copied").alias("copied"),
+        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+    consistent = F.size("slots") == F.size(F.array_distinct("slots.own"))
+    counted = aligned.withColumn("at", F.when(consistent, F.col("at")).otherwise(F.col("copied")))
+    return (counted.where(F.size("at") > 0).groupBy("doc_id", "item_id")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("windows"))
             .join(total, "item_id")
             .withColumn("share", F.col("windows") / F.col("total"))

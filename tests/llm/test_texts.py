@@ -147,6 +147,17 @@ def test_leaks_are_found_with_other_values_only_if_consistent(spark):
     assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, benchmark).collect()) == [0, 3, 4]
 
 
+def test_one_changed_value_does_not_hide_a_copied_question(spark):
+    copied = ("A baker sells 12 loaves of fresh bread every morning before the shop closes, and in the late "
+              "afternoon the same baker gives 12 loaves away to the people who wait outside.")
+    fruit = "On the way home she bought 3 apples and 5 pears for the cake that her mother wanted to bake."
+    docs = documents(spark, [copied.replace("12 loaves away", "13 loaves away"),
+                             fruit.replace("3", "4").replace("5", "4")])
+    benchmark = spark.createDataFrame([(0, copied), (1, fruit)], "item_id bigint, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1)}
+
+
 def test_repeated_passages(spark, odd):
     passage = prose(70)
     texts = [prose(60), f"{prose(33)} {passage} {prose(21)}", prose(90), f"{prose(14)} {passage}", prose(50),
