@@ -60,22 +60,29 @@ def template(words: list[bytes], codes: Template) -> tuple[np.ndarray, np.ndarra
     return np.where(kind == 0, value << np.uint64(4), kind), np.where(kind == 0, 0, value).astype(np.uint64)
 
 
-def template_windows(tokens: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of each window, most of whose words must be literal."""
+def template_windows(tokens: np.ndarray, size: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and start of each window of ``size`` words.
+
+    More than half of its words must be literal, and more than half of ``least``.
+    """
     hashes = windows(tokens, size)
     literal = np.convolve(tokens > NAME, np.ones(size, int), "valid") if len(hashes) else hashes
-    at = np.flatnonzero(literal * 2 > size)
+    at = np.flatnonzero(literal * 2 > max(size, least))
     return hashes[at], at
 
 
-FIELDS = "window bigint, id {kind}, position int, words int, slots array<bigint>"
+FIELDS = "window bigint, id {kind}, position int, whole int, slots array<bigint>"
 
 
-def windows_of(table: DataFrame, size: int, only: np.ndarray | None = None) -> DataFrame:
+def windows_of(table: DataFrame, size: int, only: np.ndarray | None = None,
+               lengths: list[int] | None = None) -> DataFrame:
     """Template windows of the column ``text``, with the values of their slots.
 
-    ``only`` marks hash buckets: windows of other buckets are left out.  A
-    text shorter than a window has none.
+    ``only`` marks hash buckets: windows of other buckets are left out.
+    Windows of each of the ``lengths`` are added, once as templates, if enough
+    words are literal, and once with every word as it is; ``whole`` tells
+    their length and is 0 for others.  Without ``lengths``, a text that has no
+    window of ``size`` words gets those that hold all of it.
     """
     wanted = None if only is None else table.sparkSession.sparkContext.broadcast(np.packbits(only))
     kind = table.schema["id"].dataType.simpleString()
@@ -84,28 +91,39 @@ def windows_of(table: DataFrame, size: int, only: np.ndarray | None = None) -> D
         codes = Template()
         marks = None if wanted is None else np.unpackbits(wanted.value).view(bool)
         for batch in batches:
-            ids, hashes, positions, lengths, slots = [], [], [], [], []
+            ids, hashes, positions, sizes, slots = [], [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 words = text.split()
                 tokens, values = template(words, codes)
-                found, at = template_windows(tokens, size)
-                if marks is not None:
-                    hit = marks[found >> np.uint64(64 - BUCKET_BITS)]
-                    found, at = found[hit], at[hit]
-                if len(found):
-                    ids.append(np.full(len(found), row))
-                    hashes.append(found.view(np.int64))
-                    positions.append(at)
-                    lengths.append(np.full(len(found), len(words)))
-                    slots += [values[i:i + size][values[i:i + size] > 0].astype(np.int64) for i in at]
+                parts = [(0, values, *template_windows(tokens, size, size))]
+                whole = lengths
+                if whole is None:
+                    whole = [len(words)] if words and not len(parts[0][2]) else []
+                if whole:
+                    plain = np.where(tokens > NAME, tokens, values << np.uint64(4))
+                for length in whole:
+                    exact = windows(plain, length)
+                    parts += [(length, values, *template_windows(tokens, length, size)),
+                              (length, values[:0], exact, np.arange(len(exact)))]
+                for length, fill, found, at in parts:
+                    if marks is not None:
+                        hit = marks[found >> np.uint64(64 - BUCKET_BITS)]
+                        found, at = found[hit], at[hit]
+                    if len(found):
+                        ids.append(np.full(len(found), row))
+                        hashes.append(found.view(np.int64))
+                        positions.append(at)
+                        sizes.append(np.full(len(found), length))
+                        own = [fill[i:i + (length or size)] for i in at]
+                        slots += [value[value > 0].astype(np.int64) for value in own]
             if ids:
                 yield pa.record_batch(
                     [pa.array(np.concatenate(hashes)),
                      batch.column(0).take(pa.array(np.concatenate(ids))),
                      pa.array(np.concatenate(positions).astype(np.int32)),
-                     pa.array(np.concatenate(lengths).astype(np.int32)),
+                     pa.array(np.concatenate(sizes).astype(np.int32)),
                      pa.array(slots, pa.list_(pa.int64()))],
-                    names=["window", "id", "position", "words", "slots"])
+                    names=["window", "id", "position", "whole", "slots"])
 
     return table.select("id", "text").mapInArrow(find, FIELDS.format(kind=kind))
 
@@ -118,20 +136,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, min_share:
     the item's windows of ``size`` words occur in it.  Windows with the item's
     own slot values always count.  Those with other values count if the slots
     are filled consistently: at one distance between the texts, equal values
-    in the item stand for equal values in the document.  Returns doc_id, item_id, windows (matched) and share.
-    Null and short texts match nothing; repeated rows of an id count once.
+    in the item stand for equal values in the document.  An item that is too
+    short for a window, or has too few literal words in each, is one window as
+    a whole; its numbers, units and names may differ only if more than
+    half of its words, and of ``size``, are literal.  Returns doc_id, item_id, windows (matched) and share.
+    Texts without words match nothing; repeated rows of an id count once.
     """
     items = windows_of(benchmark.select(F.col("item_id").alias("id"), F.coalesce(
         "text", F.lit("")).cast("binary").alias("text")), size)
     # Marks of fixed size tell which windows can be in the benchmark, however large that is.
     bucket = F.shiftrightunsigned("window", 64 - BUCKET_BITS)
     marks = np.zeros(1 << BUCKET_BITS, bool)
-    marks[[r[0] for r in items.select(bucket).distinct().toLocalIterator()]] = True
-    found = windows_of(texts(docs).withColumnRenamed("doc_id", "id"), size, marks)
-    items = items.select("window", F.col("id").alias("item_id"), F.col("position").alias("at"),
+    lengths = set()
+    for place, length in items.select(bucket, "whole").distinct().toLocalIterator():
+        marks[place] = True
+        lengths.add(length)
+    found = windows_of(texts(docs).withColumnRenamed("doc_id", "id"), size, marks, sorted(lengths - {0}))
+    items = items.select("window", "whole", F.col("id").alias("item_id"), F.col("position").alias("at"),
                          F.col("slots").alias("own"))
     total = items.groupBy("item_id").agg(F.countDistinct("at").alias("total"))
-    pairs = (found.join(items, "window")
+    pairs = (found.join(items, ["window", "whole"])
              .select(F.col("id").alias("doc_id"), "item_id", "at",
                      (F.col("position") - F.col("at")).alias("distance"),
                      F.when(F.col("own") == F.col("slots"), F.col("at")).alias("copied"),

@@ -158,6 +158,16 @@ def test_one_changed_value_does_not_hide_a_copied_question(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1)}
 
 
+def test_short_questions_and_lists_of_values_are_found(spark):
+    items = ["Who wrote Hamlet?", "12 kg, 30 m and 7 lb, 9 oz, 40 km or 8 ml", "How old is the tower of Pisa?"]
+    texts = [f"{prose(30)}\n{items[0]} {prose(30)}", f"{prose(30)} {items[1]} {prose(9)}",
+             f"{prose(30)} {items[2]}", "Who wrote Faust?", items[1].replace("30", "31"),
+             f"{prose(9)} {items[2].replace('Pisa', 'Paris')}", items[0]]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = decontamination.find_leaks(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2), (5, 2), (6, 0)}
+
+
 def test_repeated_passages(spark, odd):
     passage = prose(70)
     texts = [prose(60), f"{prose(33)} {passage} {prose(21)}", prose(90), f"{prose(14)} {passage}", prose(50),
