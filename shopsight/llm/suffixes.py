@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,32 @@ def minimisers(hashes: np.ndarray, span: int) -> np.ndarray:
     return np.unique(view.argmin(axis=1) + np.arange(len(view)))
 
 
+class Earlier:
+    """The latest of the equal suffixes seen so far that lies ``apart`` from the current one.
+
+    Suffixes are (suffix, doc_id, place, ...), in order.  Those of one document
+    are apart if at least ``gap`` words lie between their places; nearer ones
+    wait in ``near``.
+    """
+
+    def __init__(self, gap: int):
+        self.gap, self.apart, self.near = gap, None, deque()
+
+    def move_to(self, row: tuple) -> tuple | None:
+        latest = self.near[-1] if self.near else None
+        if latest and latest[0] != row[0]:
+            self.apart, latest = None, None
+            self.near.clear()
+        elif latest and latest[1] != row[1]:
+            self.apart = latest
+            self.near.clear()
+        while self.near and row[2] - self.near[0][2] >= self.gap:
+            self.apart = self.near.popleft()
+        if not self.near or self.near[-1][2] != row[2]:  # a repeated doc_id can repeat places
+            self.near.append(row)
+        return self.apart
+
+
 def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages of at least ``min_words`` words that occur earlier in the corpus.
 
@@ -33,8 +60,10 @@ def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     all texts, those at content-selected positions are kept: one at least in
     each passage of ``min_words`` words with ``PREFIX`` words to its right.
     Sorted by these words, equal suffixes are neighbours, in order of doc_id
-    and place.  Each is compared with the one before, and the match is
-    extended to both sides.  Returns doc_id, start and stop (of words in the
+    and place.  Each is compared with the latest one before it that is in
+    another document or at least ``min_words`` words away, so that text in a
+    loop counts from its second passage on, and the match is extended to both
+    sides.  Returns doc_id, start and stop (of words in the
     text), n_words and source_id (the document compared with), merged where
     matches touch.  Null and short texts have none.
     """
@@ -91,9 +120,14 @@ def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
              .repartitionByRange("suffix", "doc_id", "place")
              .sortWithinPartitions("suffix", "doc_id", "place")
              .withColumn("part", F.spark_partition_id()).checkpoint())
-    # The last suffix of each part, with which the next part's first is compared.
-    last = {r.part: tuple(r.last) for r in array.groupBy("part").agg(
-        F.max(F.struct(*fields)).alias("last")).collect()}
+    # What the next part's first suffixes can be compared with: the last suffix of each part, those
+    # near it in its document, and the latest equal one that is not.
+    ends = array.groupBy("part").agg(F.max(F.struct(*fields)).alias("end"))
+    group = array.join(F.broadcast(ends), "part").where("suffix = end.suffix").withColumn(
+        "near", F.col("doc_id").eqNullSafe(F.col("end.doc_id")) & (F.col("end.place") - F.col("place") < min_words))
+    tails = group.groupBy("part", F.when(F.col("near"), F.col("place")).alias("at")).agg(
+        F.max(F.struct(*fields)).alias("row")).orderBy("part", F.col("at").asc_nulls_first())
+    tail = [(r.part, tuple(r.row)) for r in tails.collect()]
 
     def common(a: bytes, b: bytes) -> int:
         """Equal words at the beginning of two packed lists."""
@@ -103,19 +137,20 @@ def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         return int(np.argmax(np.frombuffer(a, "<u4", n) != np.frombuffer(b, "<u4", n)))
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        previous, begun = None, False
+        earlier, begun = Earlier(min_words), False
         for batch in batches:
             found = []
             for *row, part in zip(*(c.to_pylist() for c in batch.columns)):
                 if not begun:
-                    earlier = [p for p in last if p < part]
-                    previous, begun = last[max(earlier)] if earlier else None, True
-                if previous and previous[0] == row[0]:
+                    for before, end in tail:
+                        if before < part:
+                            earlier.move_to(end)
+                    begun = True
+                previous = earlier.move_to(row)
+                if previous:
                     left, right = common(previous[3], row[3]), common(previous[4], row[4])
-                    apart = previous[1] != row[1] or row[2] - previous[2] >= left + PREFIX + right
-                    if apart and left + PREFIX + right >= min_words:
+                    if left + PREFIX + right >= min_words:
                         found.append((row[1], row[2] - left, row[2] + PREFIX + right, previous[1]))
-                previous = row
             columns = zip(*found) if found else [[]] * 4
             types = [batch.schema.field("doc_id").type, pa.int32(), pa.int32(),
                      batch.schema.field("doc_id").type]

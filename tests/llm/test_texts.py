@@ -185,6 +185,14 @@ def test_repeated_passages(spark, odd):
     assert sentences.find_repeated_runs(odd).count() >= 0 and suffixes.find_repeats(odd).count() >= 0
 
 
+def test_text_in_a_loop_repeats_from_its_second_passage_on(spark):
+    loops = {1: 50, 7: 56, 55: 55}  # words of the loop, and where the first passage of 50 or more ends
+    texts = [" ".join(f"{n}w{i % n}" for i in range(400)) for n in loops]
+    found = suffixes.find_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.start, r.stop) for r in found] == [
+        (i, start, 400) for i, start in enumerate(loops.values())]
+
+
 def test_few_long_sentences_are_repeated_passages(spark):
     shared = {"two": prose(50, 25), "one": prose(55, 55), "short end": f"{prose(20, 20)} {prose(8, 4)}"}
     for passage in shared.values():
