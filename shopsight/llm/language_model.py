@@ -78,14 +78,13 @@ def count_grams(corpus: DataFrame, flush: int = 4_000_000) -> DataFrame:
             .groupBy("gram").agg(F.sum("n").alias("n")))
 
 
-def grow_tree(counts: DataFrame, min_gain: float = 1.0, max_states: int = 100_000) -> DataFrame:
+def grow_tree(counts: DataFrame, min_gain: float = 1.0) -> DataFrame:
     """The contexts worth keeping, with their next-symbol counts.
 
     A context is kept if coding its own successors by their own distribution
     instead of that of the next shorter context saves at least ``min_gain``
-    nats for each distinct successor.  ``max_states`` bounds the table that
-    every task holds: the contexts that save most stay.  Returns size (of the
-    context), gram and n; the empty context is always kept.
+    nats for each distinct successor.  Returns size (of the context), gram and
+    n; the empty context is always kept.
     """
     spread = counts.select("n", "gram", F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("size"))
     level = (spread.groupBy("size", F.expr("gram & (shiftleft(1L, 8 * (size + 1)) - 1)").alias("gram"))
@@ -104,10 +103,9 @@ def grow_tree(counts: DataFrame, min_gain: float = 1.0, max_states: int = 100_00
              .groupBy("size", "context").agg(
                  F.sum(F.col("n") * F.log(F.col("rate") / F.col("shorter"))).alias("gain"),
                  F.count("*").alias("symbols"))
-             .where(F.col("gain") >= min_gain * F.col("symbols"))
-             .orderBy(F.desc("gain"), "size", "context").limit(max_states))
+             .where(F.col("gain") >= min_gain * F.col("symbols")))
     kept = level.withColumn("context", context).join(
-        F.broadcast(gains.select("size", "context")), ["size", "context"], "left_semi")
+        gains.select("size", "context"), ["size", "context"], "left_semi")
     return kept.select("size", "gram", "n").union(level.where("size = 0").select("size", "gram", "n"))
 
 

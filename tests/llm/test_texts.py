@@ -224,6 +224,16 @@ def test_language_model(spark, odd):
     assert (10 ** model.log_probabilities(following)).sum() == pytest.approx(1)
 
 
+def test_every_useful_context_is_kept(spark):
+    # Only the farthest byte of a context tells what follows, so that all pairs of them are useful.
+    n, shared = 120_000, 1 << 16
+    counts = spark.range(n).select(
+        F.expr(f"shiftleft(pmod(id, {shared}), 24) + shiftleft(id div {shared}, 40) + id div {shared}").alias("gram"),
+        F.lit(10).cast("bigint").alias("n"))
+    kept = language_model.grow_tree(counts).where("size = 5")
+    assert kept.count() == 2 * (n - shared)
+
+
 def test_archives_round_trip(spark):
     source = [(1, "http://a/", "<p>one</p>"), (2, None, "<p>one</p>"), (3, "http://b/\r\nx", None),
               (4, "u", ""), (5, "u", "é" * 50_000), (5, "u", "é" * 50_000)]
