@@ -6,6 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def thinned(edges: DataFrame) -> DataFrame:
+    """Fewer edges a, b with the same components.
+
+    Every a keeps its smallest b, to which its other b's are linked instead;
+    such links are mostly shared by many a's.  No a may have very many b's.
+    """
+    stars = edges.groupBy("a").agg(F.min("b").alias("least"), F.collect_set("b").alias("all"))
+    return stars.select("a", F.col("least").alias("b")).union(
+        stars.where(F.size("all") > 1).select(F.explode("all"), "least")).where("a != b").distinct()
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """node and label (the smallest node it is connected with) for edges a, b.
 
