@@ -17,6 +17,9 @@ from shopsight.sources.readers import table_path
 # Characters that separate words: space, tab, line feed, vertical tab, form feed, return.
 SPACES = " \t\n\v\f\r"
 
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+
 
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Table ``name`` under ``source_dir``, in a session made ready for the operators.
@@ -71,12 +74,21 @@ def mix(codes: np.ndarray) -> np.ndarray:
 
 
 def windows(codes: np.ndarray, size: int) -> np.ndarray:
-    """One 64-bit hash for every run of ``size`` consecutive codes."""
+    """One 64-bit hash for every run of ``size`` consecutive codes.
+
+    The hash is a polynomial in an odd base.  Long runs take theirs from sums
+    over the whole list, in which each code is divided by the power of its place.
+    """
     if len(codes) < size:
         return np.empty(0, np.uint64)
     n = len(codes) - size + 1
+    if size > 12:
+        powers, inverses = (np.cumprod(np.r_[np.uint64(1), np.full(len(codes) - 1, b, np.uint64)])
+                            for b in (BASE, INVERSE))
+        sums = np.r_[np.uint64(0), np.cumsum(codes * inverses)]
+        return mix((sums[size:] - sums[:n]) * powers[size - 1:])
     total = codes[:n].copy()
     for k in range(1, size):
-        total *= np.uint64(0x9E3779B97F4A7C15)
+        total *= BASE
         total += codes[k:n + k]
     return mix(total)

@@ -2,70 +2,104 @@
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.corpus import WordCodes, read, texts, windows
+from shopsight.llm.corpus import WordCodes, read, stored, texts, windows
 
-PREFIX = 40  # words of a suffix that the array is sorted by
-MARK_BITS = 24
+PREFIX = 40  # words of a suffix by which it is selected
+MARK_BITS = 27
 
 
 def minimisers(hashes: np.ndarray, span: int) -> np.ndarray:
-    """Positions that hold the smallest hash of any ``span`` neighbouring ones.
+    """For every ``span`` neighbouring hashes, the position of the smallest.
 
-    They depend on the content alone: equal passages get equal positions.
+    It depends on their content alone: equal passages get equal positions.
     """
     if len(hashes) < span:
-        return np.unique(np.argmin(hashes))[:len(hashes)] if len(hashes) else np.empty(0, np.int64)
+        return np.empty(0, np.int64)
     view = np.lib.stride_tricks.sliding_window_view(hashes, span)
-    return np.unique(view.argmin(axis=1) + np.arange(len(view)))
+    return view.argmin(axis=1) + np.arange(len(view))
 
 
-class Earlier:
-    """The latest of the equal suffixes seen so far that lies ``apart`` from the current one.
+def mark_set(values: DataFrame) -> np.ndarray:
+    """A packed bitmap of fixed size with the leading bits of the column ``suffix``.
 
-    Suffixes are (suffix, doc_id, place, ...), in order.  Those of one document
-    are apart if at least ``gap`` words lie between their places; nearer ones
-    wait in ``near``.
+    Bitmaps are put together in parts by Spark; the driver receives these only.
     """
-
-    def __init__(self, gap: int):
-        self.gap, self.apart, self.near = gap, None, deque()
-
-    def move_to(self, row: tuple) -> tuple | None:
-        latest = self.near[-1] if self.near else None
-        if latest and latest[0] != row[0]:
-            self.apart, latest = None, None
-            self.near.clear()
-        elif latest and latest[1] != row[1]:
-            self.apart = latest
-            self.near.clear()
-        while self.near and row[2] - self.near[0][2] >= self.gap:
-            self.apart = self.near.popleft()
-        if not self.near or self.near[-1][2] != row[2]:  # a repeated doc_id can repeat places
-            self.near.append(row)
-        return self.apart
+    place = F.shiftrightunsigned("suffix", 64 - MARK_BITS) + 1
+    marks = np.zeros(1 << MARK_BITS - 3, np.uint8)
+    parts = values.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow()
+    for bucket, bits in zip(parts.column(0).to_pylist(), parts.column(1).to_pylist()):
+        start = (bucket - 1) * len(bits)
+        marks[start:start + len(bits)] = np.frombuffer(bits, np.uint8)[:len(marks) - start]
+    return marks
+
+
+def marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be in the set."""
+    place = hashes >> np.uint64(64 - MARK_BITS)
+    return marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def compare_neighbours(batches: Iterator[pa.RecordBatch], gap: int) -> Iterator[pa.RecordBatch]:
+    """Occurrences of passages that the one that comes first in the array is apart from.
+
+    Batches have passage, doc_id and place, sorted.  Two occurrences are apart
+    if they are in different documents or at least ``gap`` words lie between
+    their places.  Yields passage, doc_id, place and the first one's document,
+    source_id.  What the order inside this part can't decide is told by rows
+    with a ``role``: "end", the first occurrence of the last passage, and
+    "open", occurrences of the first passage that an earlier part may precede.
+    """
+    names, first, opening = ["passage", "doc_id", "place"], None, None
+    for batch in batches:
+        table = pa.Table.from_batches([batch.select(names)])
+        if not table.num_rows:
+            continue
+        if first:
+            table = pa.concat_tables([first, table])
+        table = table.combine_chunks()
+        passage, place = table["passage"].to_numpy(), table["place"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
+        leader = np.repeat(starts, np.diff(np.r_[starts, len(passage)]))
+        docs, others = table["doc_id"], table["doc_id"].take(pa.array(leader))
+        same = pc.fill_null(pc.equal(docs, others), False).to_numpy() | (
+            docs.is_null().to_numpy() & others.is_null().to_numpy())
+        repeated = ~same | (place - place[leader] >= gap)
+        opening = passage[0] if opening is None else opening
+        unsure = ~repeated & (passage == opening)
+        unsure[0] &= first is None
+        for role, rows in ((None, repeated), ("open", unsure)):
+            at = pa.array(np.flatnonzero(rows))
+            yield from table.take(at).append_column("source_id", others.take(at)).append_column(
+                "role", pa.array([role] * len(at), pa.string())).combine_chunks().to_batches()
+        first = table.slice(int(starts[-1]), 1)
+    if first:
+        yield from first.append_column("source_id", first["doc_id"]).append_column(
+            "role", pa.array(["end"])).combine_chunks().to_batches()
 
 
 def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages of at least ``min_words`` words that occur earlier in the corpus.
 
-    Words are compared regardless of case and white space.  Of the suffixes of
-    all texts, those at content-selected positions are kept: one at least in
-    each passage of ``min_words`` words with ``PREFIX`` words to its right.
-    Sorted by these words, equal suffixes are neighbours, in order of doc_id
-    and place.  Each is compared with the latest one before it that is in
-    another document or at least ``min_words`` words away, so that text in a
-    loop counts from its second passage on, and the match is extended to both
-    sides.  Returns doc_id, start and stop (of words in the
-    text), n_words and source_id (the document compared with), merged where
-    matches touch.  Null and short texts have none.
+    Words are compared regardless of case and white space; earlier means with
+    a smaller doc_id, or ``min_words`` words or more before in the same text.
+    Of the suffixes of all texts, those at content-selected positions are
+    looked at: each passage of ``min_words`` words has one that begins in it,
+    with ``PREFIX`` words of it to the right.  Where these words repeat, the
+    suffix is extended to the left and right to the passages it stands for,
+    and these are sorted, so that equal passages
+    are neighbours and each is compared with the first of them.  Returns
+    doc_id, start and stop (of words in the text), n_words and source_id (a
+    document that has its beginning earlier), merged where matches touch.  Null
+    and short texts have none; rows that repeat a doc_id count as one document.
     """
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
     span = min_words - PREFIX + 1
@@ -76,104 +110,70 @@ def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     def selected(text: bytes, codes: WordCodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found = codes.of(text.lower().split())
         hashes = windows(found, PREFIX)
-        at = minimisers(hashes, span)
-        return found, hashes[at], at
+        return found, hashes, minimisers(hashes, span)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in batches:
-            found = [selected(text, codes)[1] for text in batch.column(0).to_pylist()]
-            yield pa.record_batch([pa.array(np.concatenate([*found, np.empty(0, np.uint64)])
-                                            .view(np.int64))], names=["suffix"])
-
-    # Marks of fixed size tell which suffixes can have an equal one, so that few others are sorted.
-    repeated = (corpus.select("text").mapInArrow(prefixes, "suffix bigint").groupBy("suffix").count()
-                .where("count > 1").select(F.shiftrightunsigned("suffix", 64 - MARK_BITS).alias("mark"))
-                .distinct().toArrow().column(0).to_numpy())
-    marks = np.zeros(1 << MARK_BITS, bool)
-    marks[repeated] = True
-    wanted = spark.sparkContext.broadcast(np.packbits(marks))
-    fields = ["suffix", "doc_id", "place", "before", "after"]
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, near = WordCodes(), np.unpackbits(wanted.value).view(bool)
+            found = [np.empty(0, np.uint64)]
+            for text in batch.column(0).to_pylist():
+                _, hashes, at = selected(text, codes)
+                found.append(hashes[np.unique(at)])
+            yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64))], names=["suffix"])
+
+    marks = spark.sparkContext.broadcast(mark_set(
+        corpus.select("text").mapInArrow(prefixes, "suffix bigint").groupBy("suffix").count().where("count > 1")))
+
+    def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, known = WordCodes(), marks.value
         for batch in batches:
-            rows, suffixes, places, before, after = [], [], [], [], []
+            rows, passages, places = [], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             for row, text in enumerate(batch.column(1).to_pylist()):
                 found, hashes, at = selected(text, codes)
-                hit = near[hashes >> np.uint64(64 - MARK_BITS)]
-                hashes, at = hashes[hit], at[hit]
-                small = (found >> np.uint64(32)).astype("<u4")
-                rows += [row] * len(at)
-                suffixes.append(hashes.view(np.int64))
-                places += at.tolist()
-                before += [small[max(0, i - span):i][::-1].tobytes() for i in at]
-                after += [small[i + PREFIX:i + PREFIX + span].tobytes() for i in at]
+                starts = np.flatnonzero(marked(known, hashes)[at]) if len(at) else at
+                if len(starts):
+                    passages.append(windows(found, min_words)[starts])
+                    places.append(starts)
+                    rows.append(np.full(len(starts), row))
             yield pa.record_batch(
-                [pa.array(np.concatenate([*suffixes, np.empty(0, np.int64)])),
-                 batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()),
-                 pa.array(before, pa.binary()), pa.array(after, pa.binary())], names=fields)
+                [pa.array(np.concatenate(passages).view(np.int64)),
+                 batch.column(0).take(pa.array(np.concatenate([np.empty(0, np.int64), *rows]))),
+                 pa.array(np.concatenate(places).astype(np.int32))], names=["passage", "doc_id", "place"])
 
     # Ordering by document too spreads the copies of a very frequent passage over many tasks.
-    array = (corpus.mapInArrow(candidates, f"suffix bigint, doc_id {kind}, place int, before binary, "
-                                           "after binary")
-             .repartitionByRange("suffix", "doc_id", "place")
-             .sortWithinPartitions("suffix", "doc_id", "place")
-             .withColumn("part", F.spark_partition_id()).checkpoint())
-    # What the next part's first suffixes can be compared with: the last suffix of each part, those
-    # near it in its document, and the latest equal one that is not.
-    ends = array.groupBy("part").agg(F.max(F.struct(*fields)).alias("end"))
-    group = array.join(F.broadcast(ends), "part").where("suffix = end.suffix").withColumn(
-        "near", F.col("doc_id").eqNullSafe(F.col("end.doc_id")) & (F.col("end.place") - F.col("place") < min_words))
-    tails = group.groupBy("part", F.when(F.col("near"), F.col("place")).alias("at")).agg(
-        F.max(F.struct(*fields)).alias("row")).orderBy("part", F.col("at").asc_nulls_first())
-    tail = [(r.part, tuple(r.row)) for r in tails.collect()]
-
-    def common(a: bytes, b: bytes) -> int:
-        """Equal words at the beginning of two packed lists."""
-        n = min(len(a), len(b)) // 4
-        if a[:4 * n] == b[:4 * n]:
-            return n
-        return int(np.argmax(np.frombuffer(a, "<u4", n) != np.frombuffer(b, "<u4", n)))
-
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        earlier, begun = Earlier(min_words), False
+    array = (stored(corpus.mapInArrow(extended, f"passage bigint, doc_id {kind}, place int"), "passages")
+             .repartitionByRange("passage", "doc_id", "place").sortWithinPartitions("passage", "doc_id", "place"))
+    found = stored(array.mapInArrow(
+        lambda batches: compare_neighbours(batches, min_words),
+        f"passage bigint, doc_id {kind}, place int, source_id {kind}, role string"), "repeated-passages")
+    # The few occurrences at the borders of parts meet the first one of any earlier part.
+    ends = found.where("role = 'end'").groupBy("passage").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+    late = found.where("role = 'open'").join(F.broadcast(ends), "passage").where(
+        ~F.col("doc_id").eqNullSafe(F.col("first.doc_id")) | (F.col("place") - F.col("first.place") >= min_words))
+    matches = found.where("role is null").select("doc_id", "place", "source_id").union(
+        late.select("doc_id", "place", "first.doc_id"))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for *row, part in zip(*(c.to_pylist() for c in batch.columns)):
-                if not begun:
-                    for before, end in tail:
-                        if before < part:
-                            earlier.move_to(end)
-                    begun = True
-                previous = earlier.move_to(row)
-                if previous:
-                    left, right = common(previous[3], row[3]), common(previous[4], row[4])
-                    if left + PREFIX + right >= min_words:
-                        found.append((row[1], row[2] - left, row[2] + PREFIX + right, previous[1]))
-            columns = zip(*found) if found else [[]] * 4
-            types = [batch.schema.field("doc_id").type, pa.int32(), pa.int32(),
-                     batch.schema.field("doc_id").type]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
-                                  names=["doc_id", "start", "stop", "source_id"])
-
-    matches = array.select(*fields, "part").mapInArrow(
-        neighbours, f"doc_id {kind}, start int, stop int, source_id {kind}")
-    # Matches of one document, in order, merged where they touch.
-    merged = F.aggregate(
-        F.array_sort(F.collect_set(F.struct("start", "stop", "source_id"))),
-        F.expr(f"cast(array() as array<struct<start: int, stop: int, source_id: {kind}>>)"),
-        lambda done, new: F.when(
-            (F.size(done) > 0) & (new.start <= F.element_at(done, -1).stop),
-            F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-                F.element_at(done, -1).start.alias("start"),
-                F.greatest(F.element_at(done, -1).stop, new.stop).alias("stop"),
-                F.element_at(done, -1).source_id.alias("source_id"))))
-        ).otherwise(F.concat(done, F.array(new))))
-    return (matches.groupBy("doc_id").agg(merged.alias("spans"))
-            .select("doc_id", F.explode("spans").alias("span"))
-            .select("doc_id", "span.start", "span.stop",
-                    (F.col("span.stop") - F.col("span.start")).alias("n_words"), "span.source_id"))
+            rows, starts, stops, sources = [], [], [], []
+            for row, places in enumerate(batch.column(1)):
+                at = places.values.field("place").to_numpy()
+                order = np.argsort(at, kind="stable")
+                at = at[order]
+                begins = np.flatnonzero(np.r_[True, np.diff(at) > min_words])
+                rows += [row] * len(begins)
+                starts.append(at[begins])
+                stops.append(at[np.r_[begins[1:], len(at)] - 1] + min_words)
+                sources.append(places.values.field("source_id").take(pa.array(order[begins])))
+            of = batch.schema.field("doc_id").type
+            yield pa.record_batch(
+                [batch.column(0).take(pa.array(rows, pa.int64())),
+                 *(pa.array(np.concatenate([np.empty(0, np.int32), *x]), pa.int32()) for x in (starts, stops)),
+                 pa.concat_arrays([pa.array([], of), *sources])], names=["doc_id", "start", "stop", "source_id"])
+
+    return (matches.groupBy("doc_id").agg(F.collect_list(F.struct("place", "source_id")).alias("places"))
+            .mapInArrow(merge, f"doc_id {kind}, start int, stop int, source_id {kind}")
+            .select("doc_id", "start", "stop", (F.col("stop") - F.col("start")).alias("n_words"), "source_id"))
 
 
 def repeat_report(spark: SparkSession, source_dir: str) -> DataFrame:
