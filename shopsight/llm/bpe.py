@@ -206,9 +206,22 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
 
 
+def round_trip(text: Column, tokenizer_file: str) -> Column:
+    """Packed ids of each text (null: none) and the text they stand for, as a
+    struct of ``ids`` and ``decoded``; encodes once for both."""
+    @F.arrow_udf("struct<ids: binary, decoded: binary>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        to = encoder(tokenizer_file)
+        ids = [to.encode(t or b"") for t in texts.to_pylist()]
+        return pa.StructArray.from_arrays(
+            [pa.array(ids, pa.binary()), pa.array(map(to.decode, ids), pa.binary())], ["ids", "decoded"])
+
+    return there_and_back(text.cast("binary"))
+
+
 def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    file = tokenizer_content("word_bpe_49k.json")
-    return encode_documents(read(spark, source_dir, "documents"), file).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("token_ids"), file), 256).alias("decoded_sha256"))
+    found = round_trip(F.col("text"), tokenizer_content("word_bpe_49k.json"))
+    return read(spark, source_dir, "documents").select("doc_id", found.alias("of")).select(
+        "doc_id", (F.octet_length("of.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("of.ids", 256).alias("ids_sha256"), F.sha2("of.decoded", 256).alias("decoded_sha256"))

@@ -45,6 +45,11 @@ def texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), *more)
 
 
+def unused_name(table: DataFrame) -> str:
+    """A column name that ``table`` doesn't have."""
+    return "_" + max(table.columns, key=len, default="")
+
+
 def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The rows of an Arrow batch as tuples."""
     return zip(*(column.to_pylist() for column in batch.columns))

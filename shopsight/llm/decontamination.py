@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.corpus import WordCodes, read, texts, windows
+from shopsight.llm.corpus import WordCodes, read, texts, unused_name, windows
 
 # Units of measure that may be exchanged for one another in a re-used question.
 UNITS = set("""mm cm m km kg g mg lb lbs oz ml l litre litres liter liters inch inches foot feet yard
@@ -128,20 +129,40 @@ def windows_of(table: DataFrame, size: int, only: np.ndarray | None = None,
     return table.select("id", "text").mapInArrow(find, FIELDS.format(kind=kind))
 
 
+def consistent(windows: list[dict]) -> list[int]:
+    """Places of the windows of an item whose slots are filled consistently.
+
+    The ``windows`` (at, own, slots) lie at one distance between item and document.
+    Each value of the item stands for the value that most windows give it
+    (ties: its own, else the smallest).  Windows that give another one are left
+    out, unless all their slots have the item's own values.
+    """
+    votes = Counter(pair for w in windows for pair in set(zip(w["own"], w["slots"])))
+    meant: dict[int, tuple] = {}
+    for (own, value), n in votes.items():
+        meant[own] = max(meant.get(own, (0,)), (n, value == own, -value))
+    return [w["at"] for w in windows if w["own"] == w["slots"] or all(
+        meant[own][2] == -value for own, value in zip(w["own"], w["slots"]))]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, min_share: float = 0.5) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
     Texts are read as templates: numbers, units and names inside sentences
     become typed slots.  A document holds an item if at least ``min_share`` of
     the item's windows of ``size`` words occur in it.  Windows with the item's
-    own slot values always count.  Those with other values count if the slots
-    are filled consistently: at one distance between the texts, equal values
-    in the item stand for equal values in the document.  An item that is too
+    own slot values always count.  Of those with other values, at one distance
+    between the texts, the ones count that agree with the majority on what each
+    value of the item stands for.  An item that is too
     short for a window, or has too few literal words in each, is one window as
     a whole; its numbers, units and names may differ only if more than
     half of its words, and of ``size``, are literal.  Returns doc_id, item_id, windows (matched) and share.
     Texts without words match nothing; repeated rows of an id count once.
     """
+    @F.arrow_udf("array<int>")
+    def counted(aligned: pa.Array) -> pa.Array:
+        return pa.array(map(consistent, aligned.to_pylist()), pa.list_(pa.int32()))
+
     items = windows_of(benchmark.select(F.col("item_id").alias("id"), F.coalesce(
         "text", F.lit("")).cast("binary").alias("text")), size)
     # Marks of fixed size tell which windows can be in the benchmark, however large that is.
@@ -155,18 +176,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 8, min_share:
     items = items.select("window", "whole", F.col("id").alias("item_id"), F.col("position").alias("at"),
                          F.col("slots").alias("own"))
     total = items.groupBy("item_id").agg(F.countDistinct("at").alias("total"))
-    pairs = (found.join(items, ["window", "whole"])
-             .select(F.col("id").alias("doc_id"), "item_id", "at",
-                     (F.col("position") - F.col("at")).alias("distance"),
-                     F.when(F.col("own") == F.col("slots"), F.col("at")).alias("copied"),
-                     F.arrays_zip("own", "slots").alias("slots")))
-    aligned = pairs.groupBy("doc_id", "item_id", "distance").agg(
-        F.collect_set("at").alias("at"), F.collect_set("copied").alias("copied"),
-        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    consistent = F.size("slots") == F.size(F.array_distinct("slots.own"))
-    counted = aligned.withColumn("at", F.when(consistent, F.col("at")).otherwise(F.col("copied")))
-    return (counted.where(F.size("at") > 0).groupBy("doc_id", "item_id")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("windows"))
+    aligned = (found.join(items, ["window", "whole"])
+               .groupBy(F.col("id").alias("doc_id"), "item_id", F.col("position") - F.col("at"))
+               .agg(F.collect_set(F.struct("at", "own", "slots")).alias("windows")))
+    return (aligned.select("doc_id", "item_id", F.explode(counted("windows")).alias("at"))
+            .groupBy("doc_id", "item_id").agg(F.countDistinct("at").alias("windows"))
             .join(total, "item_id")
             .withColumn("share", F.col("windows") / F.col("total"))
             .where(F.col("share") >= min_share).select("doc_id", "item_id", "windows", "share"))
@@ -177,8 +191,9 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Rows with a null doc_id are judged together, as one document.
     """
-    leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaking")), "left_anti")
+    own = unused_name(docs)
+    leaks = find_leaks(docs, benchmark).select(F.col("doc_id").alias(own)).distinct()
+    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col(own)), "left_anti")
 
 
 def leak_report(spark: SparkSession, source_dir: str) -> DataFrame:

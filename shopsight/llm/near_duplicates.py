@@ -10,8 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsight.llm.components import connected
-from shopsight.llm.corpus import WordCodes, mix, read, texts, windows
+from shopsight.llm.components import connected, thinned
+from shopsight.llm.corpus import WordCodes, mix, read, texts, unused_name, windows
 
 TREES, LONGEST = 12, 6  # tries of the forest, and hashes in the longest label
 BLOCK = 256  # texts that are compared with one another at once
@@ -144,7 +144,7 @@ def find_near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5
 
     links = cells.groupBy("label", "low", "high").applyInArrow(
         verify, "text_id binary, links bigint, root binary").where("links > 0").checkpoint()
-    classes = connected(links.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
+    classes = connected(thinned(links.select(F.col("text_id").alias("a"), F.col("root").alias("b"))))
     counts = links.groupBy("text_id").agg(F.sum("links").alias("links"))
     known = (distinct.select("text_id", "first.doc_id", "n")
              .join(counts, "text_id", "left")
@@ -160,8 +160,9 @@ def find_near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, without near-duplicates of a document
     with a smaller doc_id.  Rows that share a doc_id stay or go together."""
-    gone = find_near_duplicates(docs).where("doc_id != class_id").select(F.col("doc_id").alias("copy"))
-    return docs.join(gone.distinct(), F.col("doc_id") == F.col("copy"), "left_anti")
+    own = unused_name(docs)
+    gone = find_near_duplicates(docs).where("doc_id != class_id").select(F.col("doc_id").alias(own))
+    return docs.join(gone.distinct(), F.col("doc_id") == F.col(own), "left_anti")
 
 
 def near_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:

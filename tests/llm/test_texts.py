@@ -131,20 +131,27 @@ def test_token_counts_equal_the_library(spark, odd, monkeypatch):
     assert sorted(got) == sorted(want)
 
 
-def test_leaks_are_found_with_other_values_only_if_consistent(spark):
+def test_leaks_are_found_with_other_values(spark):
     question = ("A farmer named {0} sells 12 {1} of apples to {2} and keeps another {3} {1} in the old barn, "
                 "then {0} drives home along the river with 12 empty boxes.")
     item = question.format("Anna", "kg", "Boris", 30)
     other = question.replace("12", "75").format("Clara", "pounds", "David", 8)
-    mixed = question.replace("12 empty", "13 empty").format("Clara", "kg", "David", 8)
-    docs = documents(spark, [prose(80), f"{prose(40)} {item} {prose(40)}", f"{prose(30)} {other}", None, ""])
+    mixed = question.replace("12 empty", "13 empty").replace("12", "75").format("Clara", "kg", "David", 8)
+    docs = documents(spark, [prose(80), f"{prose(40)} {item} {prose(40)}", f"{prose(30)} {other}", None, "", mixed])
+    docs = docs.withColumn("leaking", F.lit(1)).withColumn("copy", F.lit(2))
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "Too short.")], "item_id bigint, text string")
-    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {
-        (1, 1), (2, 1)}
-    one = documents(spark, [mixed])
-    found = decontamination.find_leaks(one, benchmark, size=20, min_share=0.1).collect()
-    assert found == []
+    found = {(r.doc_id, r.item_id): r.share for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert set(found) == {(1, 1), (2, 1), (5, 1)}
+    assert found[1, 1] == found[2, 1] == 1 > found[5, 1]  # "12" stands for 75, so "13 empty" doesn't count
     assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, benchmark).collect()) == [0, 3, 4]
+    assert near_duplicates.keep_one_of_each(docs).count() == 5
+
+
+def test_windows_that_contradict_the_majority_are_left_out():
+    window = lambda at, own, slots: {"at": at, "own": own, "slots": slots}
+    found = [[window(0, [5, 6], [7, 8]), window(1, [5], [7]), window(2, [5], [9]), window(3, [5], [5])],
+             [window(0, [5], [9]), window(1, [5], [8])], [window(0, [5], [5]), window(1, [5], [4])], []]
+    assert [*map(decontamination.consistent, found)] == [[0, 1, 3], [1], [0], []]
 
 
 def test_one_changed_value_does_not_hide_a_copied_question(spark):
