@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -69,18 +70,37 @@ class BytePairs:
 class Pieces:
     """A sentencepiece vocabulary, from the base64 text of its model file.
 
-    Texts start with a space, which the library adds itself.
+    Texts start with a space, which the library adds itself.  No token may go
+    on from one word to the space before the next, so each distinct word, with
+    the spaces before it, is encoded once and remembered.
     """
 
-    def __init__(self, model: str):
-        self.library = sentencepiece.SentencePieceProcessor(model_proto=base64.b64decode(model))
-        self.strings = [
-            bytes([int(piece[3:5], 16)]) if self.library.is_byte(i) else piece.replace("▁", " ").encode()
-            for i, piece in enumerate(map(self.library.id_to_piece, range(self.library.get_piece_size())))]
+    WORD = re.compile(" +[^ ]*")
 
-    def encode(self, found: list[str]) -> list[list[int]]:
-        """Ids of each text."""
-        return self.library.encode([text[1:] for text in found], num_threads=1)
+    def __init__(self, model: str, limit: int = 500_000):
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=base64.b64decode(model))
+        pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
+        if any(re.search("[^▁]▁", piece) for piece in pieces):
+            raise ValueError("vocabularies with tokens across words are not supported")
+        self.strings = [bytes([int(piece[3:5], 16)]) if self.library.is_byte(i) else piece.replace("▁", " ").encode()
+                        for i, piece in enumerate(pieces)]
+        self.limit, self.known = limit, {}
+
+    def encode(self, found: list[str]) -> list[list[int] | None]:
+        """Ids of each text; None if they don't spell it."""
+        words = [self.WORD.findall(text) for text in found]
+        if len(self.known) > self.limit:
+            self.known.clear()
+        new = list({word for each in words for word in each if word not in self.known})
+        for word, ids in zip(new, self.library.encode([word[1:] for word in new], num_threads=1)):
+            # The library makes nothing of an empty text, where the space before it is a token.
+            ids = ids or [self.library.piece_to_id("▁")]
+            self.known[word] = ids if b"".join([self.strings[i] for i in ids]) == word.encode() else None
+        out = []
+        for each in words:
+            parts = [self.known[word] for word in each]
+            out.append(None if None in parts else list(chain.from_iterable(parts)))
+        return out
 
 
 Tokens = tuple[np.ndarray, np.ndarray]  # ids, and the byte at which each token ends
@@ -129,14 +149,10 @@ class Aligner:
                        for i in range(len(t.strings)) for mark in marks]
 
     def encode(self, found: list[str]) -> Iterator[tuple[Tokens, Tokens] | None]:
-        """Tokens of each text; None where those of one kind don't spell it."""
-        for text, *ids in zip(found, *(t.encode(found) for t in self.both)):
-            plain = text.encode()
-            if all(b"".join(map(t.strings.__getitem__, i)) == plain for t, i in zip(self.both, ids)):
-                ids = [np.array(i, np.int64) for i in ids]
-                yield tuple((i, np.cumsum(size[i])) for i, size in zip(ids, self.sizes))
-            else:
-                yield None
+        """Tokens of each text; None where the second kind don't spell it, as byte-level ones always do."""
+        for a, b in zip(*(t.encode(found) for t in self.both)):
+            ids = None if b is None else (np.array(a, np.int64), np.array(b, np.int64))
+            yield ids and tuple((i, np.cumsum(size[i])) for i, size in zip(ids, self.sizes))
 
     def close(self, tokens: tuple[Tokens, Tokens], borders: np.ndarray) -> tuple[bytes, np.ndarray]:
         """Complete groups as text, and the links in them, for tokens whose ends

@@ -46,16 +46,17 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
                          F.posexplode(hashes).alias("position", "line"))
              .where("line is not null").join(common, "line", "left_semi")
              .groupBy("id", "version").agg(F.collect_set("position").alias("dropped")))
-    joined = docs.join(found, F.col("doc.doc_id").eqNullSafe(F.col("id"))
-                       & (F.xxhash64("body") == F.col("version")), "left")
-    lines = F.split("body", "\n")
-    kept = F.when(F.col("dropped").isNull(), F.col("body")).otherwise(F.array_join(
-        F.filter(lines, lambda _, i: ~F.array_contains("dropped", i)), "\n"))
+    # The join stands between the split and its use, so that each line is then looked up by its place.
+    joined = docs.select("doc", F.split("body", "\n").alias("lines"), F.xxhash64("body").alias("own")).join(
+        found, F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.col("own") == F.col("version")), "left")
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("dropped", F.array().cast("array<int>")))
+    kept = F.array_join(F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(
+        F.transform(places, lambda place: F.get("lines", place))), "\n")
     others = [c for c in docs.schema["doc"].dataType.names
               if c.lower() not in ("text", "n_lines", "n_dropped")]
     return joined.select(
         *(F.col("doc").getField(c).alias(c) for c in others), kept.alias("text"),
-        F.size(lines).cast("long").alias("n_lines"),
+        F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
 
 
