@@ -16,7 +16,7 @@ import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache, reduce
+from functools import cached_property, lru_cache, reduce
 from itertools import chain
 
 import numpy as np
@@ -46,9 +46,7 @@ class BytePairs:
     """
 
     def __init__(self, file_text: str):
-        self.library = Tokenizer.from_str(file_text)
-        self.library.encode_special_tokens = True
-        model = json.loads(file_text)
+        self.file_text, model = file_text, json.loads(file_text)
         special = {t["content"] for t in model["added_tokens"]}
         byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
         ranks = {bytes(map(byte_of.__getitem__, token)): i
@@ -61,6 +59,12 @@ class BytePairs:
         for token, i in ranks.items():
             self.strings[i] = token
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        found = Tokenizer.from_str(self.file_text)
+        found.encode_special_tokens = True
+        return found
+
     def encode(self, found: list[str]) -> list[list[int]]:
         """Ids of each text."""
         return [self.fast.encode_ordinary(text) if self.fast and len(text) <= 2 * LONG_TEXT
@@ -77,7 +81,7 @@ class Pieces:
 
     WORD = re.compile(" +[^ ]*")
 
-    def __init__(self, model: str, limit: int = 500_000):
+    def __init__(self, model: str, limit: int = 100_000):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=base64.b64decode(model))
         pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
         if any(re.search("[^▁]▁", piece) for piece in pieces):
@@ -252,7 +256,7 @@ def packed(keys: list[pa.Array], names: list[str], found: list[tuple]) -> pa.Rec
                            names=names + [c.split()[0] for c in ALIGNED.split(", ")])
 
 
-def align_documents(docs: DataFrame, file_text: str, model: str, step: int = 256) -> DataFrame:
+def align_documents(docs: DataFrame, file_text: str, model: str, step: int = 128) -> DataFrame:
     """doc_id and the columns in ``ALIGNED`` of every row of ``docs``, stored.
 
     ``pairs`` are the distinct linked pairs of tokens, ``times`` how often each

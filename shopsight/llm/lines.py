@@ -11,7 +11,7 @@ from shopsight.llm.corpus import SPACES, read
 
 
 def line_hashes(text: Column, min_chars: int) -> Column:
-    """128-bit fingerprint of every line's key; null for keys that are too short.
+    """128-bit fingerprint of every line's key, as text; null for keys that are too short.
 
     The key is the line without surrounding white space, A-Z in lower case.
     Text in ASCII takes the fast ``lower``; other letters must keep their case.
@@ -22,8 +22,7 @@ def line_hashes(text: Column, min_chars: int) -> Column:
         F.octet_length(line) == F.length(line), F.lower(line),
     ).otherwise(F.translate(line, string.ascii_uppercase, string.ascii_lowercase)))
     return F.transform(keys, lambda key: F.when(
-        F.length(key) >= min_chars,
-        F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b"))))
+        F.length(key) >= min_chars, F.concat(F.hex(F.xxhash64(key)), F.hex(F.xxhash64(F.lit(1), key)))))
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int = 1) -> DataFrame:
@@ -36,18 +35,19 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
     treated alike.
     """
     docs = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("body"))
+    docs = docs.withColumn("own", F.xxhash64("body"))  # here, not once for every line below
     hashes = line_hashes(F.col("body"), min_chars)
     common = (docs.select(F.explode(F.array_distinct(hashes)).alias("line"))
               .where("line is not null").groupBy("line").count()
               .where(F.col("count") >= min_documents).select("line"))
     # Only fingerprints travel to the join; a document is known by its id and its text's hash,
     # so that rows with a repeated or null id keep to their own lines.
-    found = (docs.select(F.col("doc.doc_id").alias("id"), F.xxhash64("body").alias("version"),
+    found = (docs.select(F.col("doc.doc_id").alias("id"), F.col("own").alias("version"),
                          F.posexplode(hashes).alias("position", "line"))
              .where("line is not null").join(common, "line", "left_semi")
              .groupBy("id", "version").agg(F.collect_set("position").alias("dropped")))
     # The join stands between the split and its use, so that each line is then looked up by its place.
-    joined = docs.select("doc", F.split("body", "\n").alias("lines"), F.xxhash64("body").alias("own")).join(
+    joined = docs.select("doc", "own", F.split("body", "\n").alias("lines")).join(
         found, F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.col("own") == F.col("version")), "left")
     places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("dropped", F.array().cast("array<int>")))
     kept = F.array_join(F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(

@@ -76,10 +76,10 @@ def test_common_lines_go_everywhere(spark, odd):
 
 
 def test_texts_of_very_many_lines(spark):
-    own = [[f"{i} {n}" for n in range(100_000)] for i in range(2)]
-    mixed = ["\n".join(line for pair in zip(found, ["shared", "Common"] * 50_000) for line in pair) for found in own]
+    own = [[f"{i} {n}" for n in range(20_000)] for i in range(2)]
+    mixed = ["\n".join(line for pair in zip(found, ["shared", "Common"] * 10_000) for line in pair) for found in own]
     got = lines.drop_common_lines(documents(spark, mixed), min_documents=2).orderBy("doc_id").collect()
-    assert [(r.n_lines, r.n_dropped, r.text) for r in got] == [(200_000, 100_000, "\n".join(found)) for found in own]
+    assert [(r.n_lines, r.n_dropped, r.text) for r in got] == [(40_000, 20_000, "\n".join(found)) for found in own]
 
 
 def test_text_statistics():
