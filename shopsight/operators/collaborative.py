@@ -8,6 +8,11 @@ published score equals the dot product of the published factor lists.
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
@@ -15,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.functions import round_half_away
-from shopsight.operators.joins import join_dimension, with_scalars
+from shopsight.operators.joins import join_dimension
 
 # Search space of the tuner: ranks, regularization strengths, iterations.
 TUNING_RANKS = (10, 20, 50)
@@ -89,55 +94,91 @@ def als_predict(model, test: DataFrame, users: DataFrame, products: DataFrame,
                        dot("_u", "_p").alias("prediction"))
 
 
+def best_of_slab(people: Iterator[pa.RecordBatch], slab: pa.Table, n: int) -> Iterator[pa.RecordBatch]:
+    """Merge each customer's ``best`` products with those of one slab.
+
+    Scores are summed factor by factor, as :func:`dot` does, so that products
+    with equal factors score exactly alike.
+    """
+    slab = slab.sort_by("product_id")
+    ids = slab["product_id"].to_numpy()
+    items = np.array(slab["factors"].to_pylist(), float)
+    for batch in people:
+        rows = []
+        for start in range(0, batch.num_rows, 128):
+            part = batch.slice(start, 128).to_pylist()
+            vectors = np.array([p["factors"] for p in part], float)
+            scores = np.zeros((len(part), len(ids)))
+            for k in range(items.shape[1]):
+                scores += vectors[:, k, None] * items[:, k]
+            for person, own in zip(part, scores):
+                if person["owned"]:
+                    own[np.isin(ids, person["owned"])] = -np.inf
+                least = np.partition(own, len(own) - n)[len(own) - n] if len(own) > n else -np.inf
+                at = np.flatnonzero((own >= least) & (own > -np.inf))
+                found = [*zip((-own[at]).tolist(), ids[at].tolist()),
+                         *((-b["score"], b["product_id"]) for b in person["best"])]
+                rows.append([{"score": -score, "product_id": i} for score, i in heapq.nsmallest(n, found)])
+        at = batch.schema.get_field_index("best")
+        yield batch.set_column(at, batch.schema.field(at), pa.array(rows, batch.schema.field(at).type))
+
+
+def top_products(people: DataFrame, items: DataFrame, n: int = 10, slab_size: int = 32_768) -> DataFrame:
+    """The ``n`` products of highest dot product for each customer, exactly.
+
+    ``people`` has user_id, factors and owned (an array of products to leave
+    out, or null), ``items`` product_id and factors.  Products are visited by
+    falling length of their factors, one slab of bounded size at a time.  A
+    customer is finished once no later product can reach their last score, as
+    no dot product exceeds the product of the lengths.  Returns user_id, rank,
+    product_id and score, ties by product_id.
+    """
+    length = F.sqrt(dot("factors", "factors"))
+    items = items.select("product_id", "factors", length.alias("length")).checkpoint()
+    waiting = people.select("user_id", "factors", "owned", length.alias("length"), F.expr(
+        "cast(array() as array<struct<score: double, product_id: bigint>>)").alias("best"))
+    schema, finished, rest = waiting.schema, [], items
+    while True:
+        slab = rest.orderBy(F.desc("length"), "product_id").limit(slab_size).toArrow()
+        if not slab.num_rows:
+            break
+        last, last_id = slab["length"][-1].as_py(), slab["product_id"][-1].as_py()
+        rest = items.where((F.col("length") < last) | ((F.col("length") == last) & (F.col("product_id") > last_id)))
+        sent = people.sparkSession.sparkContext.broadcast(slab)
+        waiting = waiting.mapInArrow(lambda found, sent=sent: best_of_slab(found, sent.value, n), schema).checkpoint()
+        done = F.coalesce((F.size("best") == n) & (
+            F.element_at("best", -1)["score"] > F.col("length") * last * (1 + 1e-9)), F.lit(False))
+        finished.append(waiting.where(done))
+        waiting = waiting.where(~done)
+        if slab.num_rows < slab_size or waiting.isEmpty():
+            break
+    for part in finished:
+        waiting = waiting.union(part)
+    return waiting.select("user_id", F.posexplode("best").alias("at", "of")).select(
+        "user_id", (F.col("at") + 1).alias("rank"), "of.product_id", "of.score")
+
+
 def als_candidates(model, users: DataFrame, products: DataFrame, n: int = 10,
-                   margin: int = 10, customers: DataFrame | None = None) -> DataFrame:
-    """The ``n`` best products per trained customer, already-rated kept.
+                   customers: DataFrame | None = None, owned: DataFrame | None = None) -> DataFrame:
+    """The ``n`` best products per trained customer, ties by product_id.
 
     ``customers`` (distinct user_id) limits the scoring to those it holds.
-
-    MLlib's blocked top-k scoring proposes ``n + margin`` items per user in
-    single precision; ``margin`` covers its rounding.  Of tied items it takes
-    any, so two things are added: items with the same factors as a proposed
-    one, and the n items of smallest id, among which are the first of those
-    that score 0 for a customer with fewer than n positive scores.  All are
-    scored in double precision and ranked, ties by product_id.
+    Products that a customer rated are kept, unless ``owned`` (user_id,
+    product_id) names them.
     """
-    if customers is None:
-        recs = model.recommendForAllUsers(n + margin)
-    else:
+    if customers is not None:
         users = users.join(customers, "user_id", "left_semi")
-        recs = model.recommendForUserSubset(users.select("user_idx"), n + margin)
-    flat = recs.select("user_idx", F.explode("recommendations").alias("r")).select(
-        "user_idx", F.col("r.product_idx").alias("product_idx")
-    ).checkpoint(eager=True)
-    people = model.userFactors.select(F.col("id").alias("user_idx"), F.col("features").alias("_u")
-                                      ).join(users.select("user_idx", "user_id"), "user_idx")
-    items = model.itemFactors.select(F.col("id").alias("product_idx"),
-                                     F.col("features").alias("_p")
-                                     ).join(products.select("product_idx", "product_id"),
-                                            "product_idx").checkpoint(eager=True)
-    # Equal factors score alike: the n smallest ids stand for all items that share them.
-    alike = Window.partitionBy("_p").orderBy("product_id")
-    groups = (items.withColumn("_i", F.row_number().over(alike)).filter(F.col("_i") <= n)
-              .groupBy("_p").agg(F.collect_list("product_id").alias("product_id")))
-    first = items.orderBy("product_id").limit(n).agg(
-        F.collect_list(F.struct("_p", "product_id")).alias("first"))
-    proposed = (join_dimension(flat, items.select("product_idx", "_p"), "product_idx")
-                .select("user_idx", "_p").distinct().join(groups, "_p")
-                .select("user_idx", "_p", F.explode("product_id").alias("product_id")))
-    smallest = with_scalars(people.select("user_idx"), first).select(
-        "user_idx", F.explode("first").alias("f")).select("user_idx", "f._p", "f.product_id")
-    named = proposed.union(smallest).distinct().join(people, "user_idx").select(
-        "user_id", "product_id",
-        dot(F.transform("_u", lambda x: x.cast("double")),
-            F.transform("_p", lambda x: x.cast("double"))).alias("score"),
-    )
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("product_id"))
-    return (
-        named.withColumn("rank", F.row_number().over(w).cast("int"))
-        .filter(F.col("rank") <= n)
-        .select("user_id", "rank", "product_id", "score")
-    )
+    as_double = F.transform("features", lambda x: x.cast("double")).alias("factors")
+    people = model.userFactors.select(F.col("id").alias("user_idx"), as_double).join(
+        users.select("user_idx", "user_id"), "user_idx")
+    items = model.itemFactors.select(F.col("id").alias("product_idx"), as_double).join(
+        products.select("product_idx", "product_id"), "product_idx")
+    if owned is None:
+        people = people.withColumn("owned", F.lit(None).cast("array<bigint>"))
+    else:
+        people = people.join(owned.groupBy("user_id").agg(F.collect_set("product_id").alias("owned")),
+                             "user_id", "left")
+    return top_products(people, items, n)
 
 
 def als_tune(train: DataFrame, users: DataFrame, products: DataFrame,

@@ -10,6 +10,7 @@ from shopsight.operators import (
     collaborative,
     embeddings,
     encoding,
+    evaluation,
     routing,
     segments,
 )
@@ -61,6 +62,28 @@ def als_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     return collaborative.als_candidates(data.fit(), data.users, data.products, n=10)
 
 
+def recommender_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out purchases that the factorization and mere popularity foresee.
+
+    Both list ten products of the training rows that the customer has none of
+    there.  Popularity is a factorization with one factor: the number of rows.
+    """
+    data = RatingData(ShopTables(spark, source_dir))
+    owned = data.train.select("user_id", "product_id").distinct().checkpoint()
+    bought = data.test.select("user_id", "product_id").distinct().join(
+        owned.select("user_id").distinct(), "user_id", "left_semi").checkpoint()
+    customers = bought.select("user_id").distinct()
+    people = customers.join(owned.groupBy("user_id").agg(F.collect_set("product_id").alias("owned")), "user_id").select(
+        "user_id", F.array(F.lit(1.0)).alias("factors"), "owned")
+    items = data.train.groupBy("product_id").agg(F.array(F.count("*").cast("double")).alias("factors"))
+    lists = {"popular": collaborative.top_products(people, items),
+             "factorization": collaborative.als_candidates(
+                 data.fit(), data.users, data.products, customers=customers,
+                 owned=owned.join(customers, "user_id", "left_semi"))}
+    popular, factorization = (evaluation.hit_report(name, found, bought) for name, found in lists.items())
+    return popular.union(factorization)
+
+
 def als_tune(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validation RMSE over the eighteen-point grid."""
     data = RatingData(ShopTables(spark, source_dir))

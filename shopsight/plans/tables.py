@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 import uuid
 from functools import cached_property
@@ -55,6 +56,9 @@ class ShopTables:
         self.fmt = fmt
         self.source_dir = source_dir
         output_root(spark)
+        # Python workers on this machine import the package from where it was imported here.
+        home = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+        spark.sparkContext.environment.setdefault("PYTHONPATH", home)
 
     @cached_property
     def products(self) -> DataFrame:

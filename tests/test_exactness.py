@@ -6,9 +6,11 @@ import datetime as dt
 import tempfile
 from types import SimpleNamespace
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from shopsight.operators.collaborative import als_candidates
+from shopsight.operators.collaborative import als_candidates, top_products
+from shopsight.operators.embeddings import click_sessions
 from shopsight.operators.statistics import correlation_matrix
 from shopsight.plans import loads
 from shopsight.sources.schemas import CLICK_LOG_SCHEMA
@@ -89,3 +91,29 @@ def test_correlations_of_two_rows_stay_within_their_bounds(spark):
         df = spark.createDataFrame([(0.1 * i, 3.3), (0.7, 0.1 + i)], "a double, b double")
         values = [r["corr"] for r in correlation_matrix(df, ("a", "b")).collect()]
         assert all(v is None or -1.0 <= v <= 1.0 for v in values)
+
+
+def test_sessions_end_after_a_pause_of_more_than_the_gap(spark):
+    rows = [(1, 1, None, "view", "2024-01-01 10:00:00"), (2, 1, 5, "view", "2024-01-01 10:30:00"),
+            (3, 1, 6, "view", "2024-01-01 11:00:00.000001")]
+    events = spark.createDataFrame(rows, "event_id bigint, user_id bigint, product_id bigint, event_type string, "
+                                         "ts string").withColumn("ts", F.col("ts").cast("timestamp"))
+    found = click_sessions(events).orderBy("session_start").collect()
+    assert [(r.events, r.click_sequence) for r in found] == [(2, ["5"]), (1, ["6"])]
+
+
+def test_top_products_equal_all_scores(spark):
+    rng = np.random.default_rng(2)
+    people = rng.integers(0, 4, (40, 3)).astype(float)  # small whole numbers give many ties
+    items = rng.integers(0, 4, (300, 3)).astype(float)
+    owned = {u: [int(x) for x in rng.integers(0, 300, u)] for u in range(0, 40, 3)}
+    frame = spark.createDataFrame([(u, v.tolist(), owned.get(u)) for u, v in enumerate(people)],
+                                  "user_id bigint, factors array<double>, owned array<bigint>")
+    catalog = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)],
+                                    "product_id bigint, factors array<double>")
+    want = []
+    for u, scores in enumerate(people @ items.T):
+        order = sorted((-s, i) for i, s in enumerate(scores) if i not in owned.get(u, []))[:10]
+        want += [(u, rank, i, -s) for rank, (s, i) in enumerate(order, 1)]
+    for slab_size in (16, 1000):
+        assert sorted(map(tuple, top_products(frame, catalog, 10, slab_size).collect())) == want

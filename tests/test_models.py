@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopsight.operators import collaborative, embeddings, encoding, segments
+from shopsight.plans import models
+from shopsight.plans.tables import ShopTables
 
 
 def test_als_beats_the_mean_on_two_taste_groups(spark):
@@ -78,3 +81,27 @@ def test_word2vec_neighbours_stay_in_their_set(spark):
     near = embeddings.embedding_neighbors(vectors, anchors, dim, k=5).collect()
     same = sum((r.anchor_id < 150) == (r.product_id < 150) for r in near)
     assert same >= 0.8 * len(near)
+
+
+def test_backtest_counts_hits_of_popular_products(spark, sf0001):
+    """The popularity row equals a plain count; both rows keep to their bounds."""
+    data = models.RatingData(ShopTables(spark, sf0001))
+    own, bought, rows = defaultdict(set), defaultdict(set), Counter()
+    for r in data.train.collect():
+        own[r.user_id].add(r.product_id)
+        rows[r.product_id] += 1
+    for r in data.test.collect():
+        if r.user_id in own:
+            bought[r.user_id].add(r.product_id)
+    order, hits, listed = sorted(rows, key=lambda p: (-rows[p], p)), {}, set()
+    for user, wanted in bought.items():
+        top = [p for p in order if p not in own[user]][:10]
+        hits[user] = len(wanted & set(top))
+        listed |= set(top)
+    popular, other = models.recommender_backtest(spark, sf0001).collect()
+    assert (popular.method, popular.customers, popular.hits, popular.products) == (
+        "popular", len(bought), sum(hits.values()), len(listed))
+    assert popular.hit_rate == pytest.approx(sum(h > 0 for h in hits.values()) / len(bought))
+    assert popular.recall == pytest.approx(sum(h / len(bought[u]) for u, h in hits.items()) / len(bought))
+    assert other.method == "factorization" and other.customers == len(bought)
+    assert other.recall <= other.hit_rate and other.hits <= 10 * len(bought)
