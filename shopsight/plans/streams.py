@@ -26,6 +26,12 @@ def click_stream_product_counts(spark: SparkSession, source_dir: str) -> DataFra
     return jobs.click_stream_product_counts(spark, table_path(source_dir, "click_log"), out)
 
 
+def open_carts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products in customers' carts that they have not bought since."""
+    out = f"{warehouse(spark, source_dir)}/streams/open_carts"
+    return jobs.open_carts(spark, table_path(source_dir, "click_log"), out)
+
+
 def request_stream_intents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Intents of shopper requests classified as they arrive."""
     out = f"{warehouse(spark, source_dir)}/streams/request_intents"

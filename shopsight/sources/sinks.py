@@ -119,6 +119,12 @@ def committed_runs(spark: SparkSession, table_dir: str) -> dict[int, dict]:
     return runs
 
 
+def is_committed(spark: SparkSession, table_dir: str, run: int) -> bool:
+    """Whether this run of an append-only table has been committed."""
+    fs, marker = _fs(spark, f"{table_dir}/_commits/{run}")
+    return fs.exists(marker)
+
+
 def append_run(tables: dict[str, DataFrame], table_dirs: dict[str, str], commit_dir: str,
                run: int, progress: dict) -> None:
     """Write one run of several append-only tables and commit them together.

@@ -1,20 +1,19 @@
-"""Streaming click sequences, hourly click counts and request intents.
-
-Each micro-batch is handled in ``foreachBatch``: repeated deliveries within
-the batch collapse to the earliest arrival, keys already stored by earlier
-batches are removed by an anti join against the stored table (limited to
-recent arrivals, since re-deliveries come within hours; each commit
-records its arrival range, so only overlapping runs are opened), and the
-batch's rows are written with a commit marker named by the batch id.  A batch
-replayed after a stop finds its marker and is skipped, so every row is
-stored exactly once whatever the point of the stop.
+"""Streaming click sequences, hourly click counts, open carts and request intents.
+
+Repeated deliveries are told by keyed streaming state, which Spark stores with
+the query's checkpoint: no batch reads what earlier ones wrote.  State grows
+with the number of keys, so sessions on a cluster should keep it in RocksDB, as
+:func:`shopsight.session.configure` sets.  Each micro-batch writes its rows
+with a commit marker named by the batch id.  A batch replayed after a stop
+finds its marker and is skipped, so every row is stored exactly once whatever
+the point of the stop.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsight.operators import embeddings, routing
@@ -22,6 +21,7 @@ from shopsight.sources.schemas import CLICK_LOG_SCHEMA, SHOPPER_REQUESTS_SCHEMA
 from shopsight.sources.sinks import (
     append_run,
     committed_runs,
+    is_committed,
     latest_meta,
     read_latest,
     read_runs,
@@ -44,56 +44,47 @@ def _stream(spark: SparkSession, path: str, schema, files_per_batch: int | None)
     return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
 
 
-def first_copies(batch: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per ``key``: the one with the smallest ``order`` (ties by
-    the whole row), so the survivor never depends on row order."""
-    cols = [order] + [c for c in batch.columns if c not in (key, order)]
-    best = F.min(F.struct(*cols)).alias("_b")
-    return batch.groupBy(key).agg(best).select(key, *[F.col(f"_b.{c}") for c in cols]).select(
-        *batch.columns
-    )
+def first_copies(stream: DataFrame, key: str, order: str) -> DataFrame:
+    """Each ``key`` of the stream once, in the batch that first holds it, with
+    the row of smallest ``order`` there (ties by the whole row).
+
+    Run it in update mode, which gives every key that a batch touches.  The
+    time of a batch is one constant, so a key is new if its first and its last
+    batch have the same.
+    """
+    rest = [c for c in stream.columns if c != order]
+    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(key).agg(
+        F.min(F.struct(order, *rest)).alias("_first"),
+        F.min("_batch").alias("_since"), F.max("_batch").alias("_latest"))
+    return seen.where("_since = _latest").select(*[F.col(f"_first.{c}") for c in stream.columns])
+
 
+def store_batches(stream: DataFrame, checkpoint: str, table_dir: str,
+                  tables: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Run the stream over all input available now, in update mode.
+
+    Every batch appends one run to each table below ``table_dir``: what its
+    function makes of the batch's rows.  All are committed together.
+    """
+    dirs = {name: f"{table_dir}/{name}" for name in tables}
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if is_committed(batch.sparkSession, table_dir, batch_id):
+            return
+        batch.persist()  # several tables are made of it, but state is updated once
+        if not batch.isEmpty():
+            append_run({name: make(batch) for name, make in tables.items()}, dirs, table_dir,
+                       batch_id, {"batch": batch_id})
+        batch.unpersist()
 
-def _run_batches(stream: DataFrame, checkpoint: str, handle) -> None:
-    """Run ``handle(batch, batch_id)`` over all input available now."""
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.outputMode("update").foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
 
 
-def store_new_rows(spark: SparkSession, batch: DataFrame, batch_id: int, key: str, order: str,
-                   table_dir: str, schema: str, extra: dict | None = None) -> DataFrame | None:
-    """Append the batch's first-seen keys to the table at ``table_dir``.
-
-    Returns the stored rows, or None when this batch was committed before.
-    ``extra`` maps more table names to functions of the new rows, written
-    in the same commit.
-    """
-    if batch_id in committed_runs(spark, table_dir):
-        return None
-    fresh = first_copies(batch, key, order)
-    low, high = fresh.agg(F.min(order), F.max(order)).first()
-    if low is None:
-        return None
-    # A copy may come any time later.  Stored keys are first cut to the batch's own, so that only
-    # their column is scanned while the batch is small enough to broadcast.
-    stored = read_runs(spark, table_dir + "/rows", table_dir, schema).select(key)
-    seen = stored.join(fresh.select(key), key, "left_semi")
-    new = fresh.join(seen, key, "left_anti").persist()
-    tables = {"rows": new}
-    dirs = {"rows": table_dir + "/rows"}
-    for name, make in (extra or {}).items():
-        tables[name] = make(new)
-        dirs[name] = f"{table_dir}/{name}"
-    append_run(tables, dirs, table_dir, batch_id,
-               {"batch": batch_id, "low": low.isoformat(), "high": high.isoformat()})
-    new.unpersist()
-    return new
-
-
 CLICK_COLUMNS = "event_id bigint, user_id bigint, product_id bigint, event_type string, " \
                 "ts timestamp, arrived_at timestamp"
 
@@ -112,12 +103,9 @@ def ingest_clicks(spark: SparkSession, source: str, out_dir: str,
             "product_id", "event_type", hour.alias("window_start")
         ).agg(F.count(F.lit(1)).alias("events"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store_new_rows(spark, batch, batch_id, "event_id", "arrived_at", table_dir,
-                       CLICK_COLUMNS, {"counts": counts})
-
     stream = _stream(spark, source, CLICK_LOG_SCHEMA, files_per_batch)
-    _run_batches(stream, f"{out_dir}/_checkpoint", handle)
+    store_batches(first_copies(stream, "event_id", "arrived_at"), f"{out_dir}/_checkpoint",
+                  table_dir, {"rows": lambda new: new, "counts": counts})
 
 
 def click_stream_sequences(spark: SparkSession, source: str, out_dir: str,
@@ -126,7 +114,7 @@ def click_stream_sequences(spark: SparkSession, source: str, out_dir: str,
 
     Only customers with events in batches committed since the last
     published version are rebuilt, from all their stored events, with the
-    batch operator (which would collapse repeated copies, too); everyone else keeps their published row.  Returns the
+    batch operator; everyone else keeps their published row.  Returns the
     current table.
     """
     ingest_clicks(spark, source, out_dir, files_per_batch)
@@ -169,9 +157,6 @@ def click_stream_product_counts(spark: SparkSession, source: str, out_dir: str,
     )
 
 
-REQUEST_COLUMNS = "request_id bigint, user_id bigint, sent_at timestamp, text string"
-
-
 def request_stream_intents(spark: SparkSession, source: str, out_dir: str,
                            files_per_batch: int | None = None) -> DataFrame:
     """Classify requests as they arrive; return the intent table."""
@@ -181,16 +166,58 @@ def request_stream_intents(spark: SparkSession, source: str, out_dir: str,
         return new.select("request_id", "user_id",
                           routing.intent_of(F.col("text")).alias("intent"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store_new_rows(spark, batch, batch_id, "request_id", "sent_at", table_dir,
-                       REQUEST_COLUMNS, {"intents": intents})
-
     stream = _stream(spark, source, SHOPPER_REQUESTS_SCHEMA, files_per_batch)
-    _run_batches(stream, f"{out_dir}/_checkpoint", handle)
+    store_batches(first_copies(stream, "request_id", "sent_at"), f"{out_dir}/_checkpoint",
+                  table_dir, {"intents": intents})
     return read_runs(spark, f"{table_dir}/intents", table_dir,
                      "request_id bigint, user_id bigint, intent string")
 
 
+CART_COLUMNS = "user_id bigint, product_id bigint, added_at timestamp, bought_at timestamp"
+
+
+def open_carts(spark: SparkSession, source: str, out_dir: str,
+               files_per_batch: int | None = None) -> DataFrame:
+    """Consume the click stream and publish what lies in each customer's cart.
+
+    State holds the latest addition and purchase of every customer and product,
+    so neither copies nor the order of arrival matter.  A product bought at or
+    after its latest addition leaves the cart.  Only entries that batches since
+    the last published version touched are replaced.
+    """
+    changes, table = f"{out_dir}/changes", f"{out_dir}/carts"
+
+    def latest(event_type: str) -> Column:
+        return F.max(F.when(F.col("event_type") == event_type, F.col("ts")))
+
+    clicks = _stream(spark, source, CLICK_LOG_SCHEMA, files_per_batch).where(
+        "product_id is not null and event_type in ('add_to_cart', 'purchase')")
+    store_batches(clicks.groupBy("user_id", "product_id").agg(
+        latest("add_to_cart").alias("added_at"), latest("purchase").alias("bought_at")),
+        f"{out_dir}/_checkpoint", changes, {"entries": lambda touched: touched})
+    meta = latest_meta(spark, table)
+    through = -1 if meta is None else meta["through_run"]
+    newest = max(committed_runs(spark, changes), default=-1)
+    if meta is None or newest > through:
+        keys = ["user_id", "product_id"]
+        touched = read_runs(spark, f"{changes}/entries", changes, CART_COLUMNS,
+                            lambda record: record["run"] > through).groupBy(*keys).agg(
+            F.max("added_at").alias("added_at"), F.max("bought_at").alias("bought_at"))
+        current = touched.where("added_at is not null and (bought_at is null or bought_at < added_at)"
+                                ).drop("bought_at")
+        if meta is not None:
+            current = current.unionByName(read_latest(spark, table).join(touched, keys, "left_anti"))
+        write_version(current, table, meta={"through_run": newest})
+    return read_latest(spark, table)
+
+
+OPEN_CARTS_SQL = """
+SELECT user_id, product_id, max(ts) FILTER (event_type = 'add_to_cart') AS added_at
+FROM click_log WHERE product_id IS NOT NULL
+GROUP BY user_id, product_id
+HAVING max(ts) FILTER (event_type = 'add_to_cart')
+       > coalesce(max(ts) FILTER (event_type = 'purchase'), TIMESTAMP '0001-01-01')"""
+
 # Reference SQL (DuckDB) for the final window counts.
 CLICK_STREAM_PRODUCT_COUNTS_SQL = """
 SELECT product_id, event_type, date_trunc('hour', timezone('UTC', ts)) AS window_start,

@@ -58,6 +58,25 @@ def test_click_stream_restart(spark, arrival_files):
     assert total == distinct
 
 
+def test_carts_do_not_depend_on_order_batches_or_stops(spark, arrival_files):
+    source, folder = arrival_files
+    whole = jobs.open_carts(spark, os.path.join(source, "click_log.parquet"),
+                            tempfile.mkdtemp(prefix="carts-whole-")).collect()
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="carts-out-")
+    for files in (1, 3, 4):
+        _stage(folder, files, landing)
+        found = jobs.open_carts(spark, landing, out, files_per_batch=1)
+    assert canonical(found.collect()) == canonical(whole) and whole
+
+
+def test_batches_do_not_read_what_earlier_ones_stored(spark, arrival_files, monkeypatch):
+    def fail(*args):
+        raise AssertionError("stored rows were read")
+
+    monkeypatch.setattr(jobs, "read_runs", fail)
+    jobs.ingest_clicks(spark, arrival_files[1] + "/part1", tempfile.mkdtemp(prefix="ingest-"))
+
+
 def test_request_stream_matches_batch(spark):
     source = data_dir("sf0.001")
     out = tempfile.mkdtemp(prefix="requests-out-")
