@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsight.operators import aggregates, content, embeddings, encoding, prepare, ranking
+from shopsight.operators import aggregates, comparison, content, embeddings, encoding, prepare, ranking
 from shopsight.plans.tables import AS_OF, ShopTables, output_root
 from shopsight.sources import read_table
 
@@ -55,6 +55,12 @@ def item_norms(spark: SparkSession, source_dir: str) -> DataFrame:
     return aggregates.rollup_norms(ShopTables(spark, source_dir).rollup)
 
 
+def co_rated_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five products per reviewed one that the same customers rated most alike."""
+    t = ShopTables(spark, source_dir)
+    return comparison.co_rated_products(t.interactions, hot_users=t.hot_users)
+
+
 def user_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products each customer has bought."""
     return aggregates.user_baskets(ShopTables(spark, source_dir).interactions)

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shopsight.operators.collaborative import als_candidates, top_products
+from shopsight.operators.comparison import co_rated_products
 from shopsight.operators.embeddings import click_sessions
 from shopsight.operators.statistics import correlation_matrix
 from shopsight.plans import loads
@@ -117,3 +118,27 @@ def test_top_products_equal_all_scores(spark):
         want += [(u, rank, i, -s) for rank, (s, i) in enumerate(order, 1)]
     for slab_size in (16, 1000):
         assert sorted(map(tuple, top_products(frame, catalog, 10, slab_size).collect())) == want
+
+
+def test_co_rated_products_do_not_depend_on_blocks(spark):
+    rng = np.random.default_rng(4)
+    rows = [(int(u), int(p), int(r)) for u, p, r in zip(
+        rng.integers(0, 30, 400), rng.integers(0, 40, 400), rng.integers(1, 6, 400))]
+    rows += [(99, p, 3) for p in range(40)] + [(None, 1, 5), (7, 1000, 4)]  # one customer rated everything
+    frame = spark.createDataFrame(rows, "user_id bigint, product_id bigint, rating int")
+    marks = {}
+    for u, p, r in rows:
+        if u is not None:
+            marks.setdefault((u, p), []).append(r)
+    matrix = np.zeros((100, 1001))
+    for (u, p), found in marks.items():
+        matrix[u, p] = np.mean(found)
+    dots, common = matrix.T @ matrix, (matrix > 0).T.astype(int) @ (matrix > 0)
+    norms = np.sqrt(np.diag(dots))
+    want = []
+    for p in np.flatnonzero(norms):
+        near = sorted((-round(dots[p, q] / (norms[p] * norms[q]), 6), q)
+                      for q in np.flatnonzero(common[p]) if q != p)
+        want += [(p, rank, q, -s, common[p, q]) for rank, (s, q) in enumerate(near[:5], 1)]
+    for block in (4, 64):
+        assert sorted(map(tuple, co_rated_products(frame, block=block).collect())) == want
