@@ -72,9 +72,9 @@ def co_rated_products(interactions: DataFrame, k: int = 5, spread: int = 8, bloc
     products.  Returns product_id, rank, similar_id, similarity and
     common_customers.
     """
-    rated = interactions.where("user_id is not null and product_id is not null")
-    codes = frequency_codes(rated, "product_id", "code").select("product_id", "code").checkpoint()
-    ratings = rated.groupBy("user_id", "product_id").agg(F.avg("rating").alias("rating"))
+    ratings = interactions.where("user_id is not null and product_id is not null").groupBy(
+        "user_id", "product_id").agg(F.avg("rating").alias("rating")).checkpoint()
+    codes = frequency_codes(ratings, "product_id", "code").select("product_id", "code").checkpoint()
     vectors = join_dimension(ratings, codes, "product_id").groupBy(
         "user_id", F.floor(F.col("code") / block).alias("block")).agg(F.collect_list(F.struct(
             (F.col("code") % block).alias("place"), "rating")).alias("vector")).checkpoint()
