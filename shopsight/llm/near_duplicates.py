@@ -101,8 +101,8 @@ def find_near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5
     members = distinct.select("text_id", F.explode("first.tries").alias("leaf"))
     hubs = members.groupBy("leaf").agg(F.min("text_id").alias("hub"), F.max("text_id").alias("last")
                                        ).where("hub != last").select("leaf", "hub")
-    met = connected(members.join(hubs, "leaf").where("text_id != hub").select(
-        F.col("text_id").alias("a"), F.col("hub").alias("b")))
+    met = connected(thinned(members.join(hubs, "leaf").where("text_id != hub").select(
+        F.col("text_id").alias("a"), F.col("hub").alias("b"))))
 
     # A large group is cut into blocks; every two blocks meet in a cell of their own.
     groups = met.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))

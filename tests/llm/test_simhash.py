@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shopsight.llm import simhash
+from shopsight.llm import components, simhash
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -62,3 +62,12 @@ def test_groups(spark):
     odd = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "d"), (2, "a b c")], "doc_id int, text string")
     assert sorted(simhash.group_by_fingerprint(odd).select("doc_id", "component_id").collect(), key=str) == [
         (2, 2), (4, 2), (4, 4), (None, 2)]
+
+
+def test_size_estimates_do_not_grow_with_the_rounds(spark, capsys):
+    chain = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    labels = components.connected(chain)
+    assert labels.where("label = 0").count() == 201
+    labels.explain("cost")
+    shown = capsys.readouterr().out
+    assert "sizeInBytes" in shown and "E+" not in shown

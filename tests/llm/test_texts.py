@@ -299,6 +299,16 @@ def test_near_duplicates_equal_brute_force(spark, odd, monkeypatch):
     assert kept.columns == odd.columns and near_duplicates.find_near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_near_copies_are_joined_by_few_edges(spark, monkeypatch):
+    words, edges = [f"w{i}" for i in range(400)], []
+    texts = [" ".join([*words[:i], "x", *words[i + 1:]]) for i in range(60)]
+    connected = near_duplicates.connected
+    monkeypatch.setattr(near_duplicates, "connected", lambda e: edges.append(e.count()) or connected(e))
+    got = near_duplicates.find_near_duplicates(documents(spark, texts))
+    assert {(r.class_id, r.n_links) for r in got.collect()} == {(0, 59)}
+    assert edges[0] < 2 * len(texts)
+
+
 def test_digest_is_of_little_endian_ids(spark):
     source = data_dir("sf0.001")
     library = Tokenizer.from_str(bpe.tokenizer_content("word_bpe_49k.json"))
