@@ -24,17 +24,17 @@ COUNTED = pa.schema([("piece", pa.binary()), ("n", pa.int64())])
 HEAD_PIECES, HEAD_BYTES = 200_000, 48
 
 
-def count_pieces(texts: DataFrame, split: Splitter, flush: int = 500_000) -> DataFrame:
+def count_pieces(texts: DataFrame, split: Splitter, flush: int = 100_000) -> DataFrame:
     """Occurrences (``n``) of every distinct ``piece`` in the column ``text``.
 
     Counts are summed per task first; a task holds at most about ``flush``
-    distinct pieces before it passes them on.
+    distinct pieces before it passes them on, and copies one text at a time.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(split(text))
+            for text in batch.column(0):
+                counts.update(split(text.as_py()))
                 if len(counts) > flush:
                     yield from _packed(counts)
                     counts.clear()

@@ -157,11 +157,11 @@ def follow(forms: DataFrame) -> DataFrame:
 
     Every round doubles the steps taken.  The chains must have no cycle.
     """
-    roots = forms.select("word", F.col("form").alias("root")).checkpoint()
+    roots = stored(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        step = roots.join(further, "root", "left").select(
-            "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).checkpoint()
+        step = stored(roots.join(further, "root", "left").select(
+            "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         roots = step.select("word", "root")
         if step.where("moved").isEmpty():
             return roots
