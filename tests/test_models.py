@@ -83,6 +83,10 @@ def test_word2vec_neighbours_stay_in_their_set(spark):
     assert same >= 0.8 * len(near)
 
 
+def test_more_clicks_are_learned_from_in_more_tasks():
+    assert [embeddings.training_tasks(n) for n in (0, 3_000_000, 18_000_000, 10 ** 9)] == [4, 4, 6, 8]
+
+
 def test_backtest_counts_hits_of_popular_products(spark, sf0001):
     """The popularity row equals a plain count; both rows keep to their bounds."""
     data = models.RatingData(ShopTables(spark, sf0001))
