@@ -87,6 +87,11 @@ def test_more_clicks_are_learned_from_in_more_tasks():
     assert [embeddings.training_tasks(n) for n in (0, 3_000_000, 18_000_000, 10 ** 9)] == [4, 4, 6, 8]
 
 
+def test_shuffle_files_of_a_fit_do_not_pile_up():
+    """A fit deletes its earlier shuffle files whenever it checkpoints."""
+    assert collaborative.make_als().getCheckpointInterval() == 1
+
+
 def test_backtest_counts_hits_of_popular_products(spark, sf0001):
     """The popularity row equals a plain count; both rows keep to their bounds."""
     data = models.RatingData(ShopTables(spark, sf0001))
