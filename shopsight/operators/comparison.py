@@ -1,15 +1,18 @@
-"""Products that the same customers rate alike, by a blocked sparse matrix product.
-
-The ratings are a matrix of customers and products.  Its product with itself
-is worked out block by block: products are numbered by popularity and cut into
-blocks, every customer holds one short vector per block, and two blocks meet
-once for each customer who rated products of both.  A task adds these meetings
-up in one square of fixed size, so a busy customer counts in full without all
-their pairs of products crossing the shuffle.
+"""Products that the same customers rate alike, by a sparse product of the rating matrix.
+
+The ratings are a matrix of customers and products, whose product with itself
+has an entry for every two products with a common customer.  Those pairs are
+far more than the ratings, so they never leave the task that adds them up:
+products are dealt into groups, every group gets the ratings of all customers
+who rated one of its products, and only the best pairs of each product are
+passed on.  A customer's ratings are thus copied once per group at most.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,88 +21,143 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsight.functions import round_half_away
-from shopsight.operators.encoding import frequency_codes
 from shopsight.operators.joins import join_dimension
 from shopsight.operators.prepare import INTERACTIONS_CTE
 
-BLOCK = 512  # products whose ratings one vector holds
-
-
-def add_up(meetings: Iterator[pa.RecordBatch], block: int) -> Iterator[pa.RecordBatch]:
-    """Sums over the customers of every two products, for meetings sorted by
-    (low, high): the products' numbers a < b, their ratings' dot product and
-    the number of customers."""
-    dots, common, at = np.zeros((block, block)), np.zeros((block, block), np.int64), None
-
-    def result() -> pa.RecordBatch:
-        low, high = at
-        rows, columns = np.nonzero(np.triu(common, 1) if low == high else common)
-        return pa.record_batch([pa.array(low * block + rows), pa.array(high * block + columns),
-                                pa.array(dots[rows, columns]), pa.array(common[rows, columns])],
-                               names=["a", "b", "dot", "common"])
-
-    for batch in meetings:
-        lows, highs = batch["low"].to_pylist(), batch["high"].to_pylist()
-        vectors = []
-        for name in ("left", "right"):
-            entries = batch[name]
-            starts, flat = entries.offsets.to_numpy(), entries.values
-            vectors.append((starts, flat.field("place").to_numpy(), flat.field("rating").to_numpy()))
-        (starts, places, ratings), (others, columns, marks) = vectors
-        for i, key in enumerate(zip(lows, highs)):
-            if key != at:
-                if at is not None:
-                    yield result()
-                    dots[:], common[:], at = 0, 0, key
-                at = key
-            own, other = slice(starts[i], starts[i + 1]), slice(others[i], others[i + 1])
-            square = (places[own, None], columns[other])
-            dots[square] += ratings[own, None] * marks[other]
-            common[square] += 1
-    if at is not None:
-        yield result()
-
-
-def co_rated_products(interactions: DataFrame, k: int = 5, spread: int = 8, block: int = BLOCK,
-                      hot_users: DataFrame | None = None) -> DataFrame:
+GROUPS = 32  # groups of products, each compared with all others by one task
+BLOCK = 4_000_000  # ratings that a task holds at once, about, besides those of its own group
+SENT = "group int, block int, user_id bigint, ratings binary"
+FOUND = "product_id bigint, similar_id bigint, similarity double, common bigint"
+
+
+def pack(products: np.ndarray, ratings: np.ndarray, squares: np.ndarray) -> bytes:
+    """One customer's ratings, by rising product, in few bytes."""
+    return zlib.compress(np.diff(products, prepend=0).tobytes() + ratings.tobytes() + squares.tobytes(), 1)
+
+
+def unpack(packed: list[bytes]) -> tuple[np.ndarray, ...]:
+    """The products, ratings and squared norms of several customers, and how many each has."""
+    parts = [np.frombuffer(zlib.decompress(x), np.int64).reshape(3, -1) for x in packed]
+    products = np.concatenate([x[0].cumsum() for x in parts])
+    ratings, squares = (np.concatenate([x[i] for x in parts]).view(float) for i in (1, 2))
+    return products, ratings, squares, np.array([x.shape[1] for x in parts])
+
+
+def deal_out(customers: Iterator[pa.RecordBatch], groups: int, blocks: int) -> Iterator[pa.RecordBatch]:
+    """Send each customer's ratings to the groups of their products.
+
+    Block -1 holds the ratings of the group's own products, the other blocks
+    those of all products.
+    """
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int32(), pa.int32(), pa.int64(), pa.binary())
+        return pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)],
+                               names=["group", "block", "user_id", "ratings"])
+
+    rows, size = [], 0
+    for found in customers:
+        starts, flat = found["rated"].offsets.to_numpy(), found["rated"].values
+        columns = [flat.field(name).to_numpy() for name in ("product_id", "rating", "square")]
+        for i, user in enumerate(found["user_id"].to_pylist()):
+            own = [x[starts[i]:starts[i + 1]] for x in columns]
+            order = np.argsort(own[0])
+            own = [x[order] for x in own]
+            mixed = own[0].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+            group, block = mixed % np.uint64(groups), mixed // np.uint64(groups) % np.uint64(blocks)
+            touched = np.unique(group).tolist()
+            rows += [(g, -1, user, pack(*(x[group == g] for x in own))) for g in touched]
+            for b in np.unique(block).tolist():
+                packed = pack(*(x[block == b] for x in own))
+                rows += [(g, b, user, packed) for g in touched]
+                size += len(packed) * len(touched)
+                if len(rows) > 10_000 or size > 1 << 24:
+                    yield batch(rows)
+                    rows, size = [], 0
+    if rows:
+        yield batch(rows)
+
+
+def best_pairs(sent: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` products most alike each product of a group, for rows sorted by group and block."""
+    rows = (row for batch in sent for row in zip(*(batch[name].to_pylist() for name in (
+        "group", "block", "user_id", "ratings"))))
+    for _, of_group in itertools.groupby(rows, lambda row: row[0]):
+        best = None
+        for block, of_block in itertools.groupby(of_group, lambda row: row[1]):
+            _, _, users, packed = zip(*of_block)
+            products, ratings, squares, counts = unpack(packed)
+            if block < 0:
+                raters, order = np.repeat(users, counts), np.argsort(products, kind="stable")
+                own, raters, marks, norms = products[order], raters[order], ratings[order], np.sqrt(squares[order])
+                continue
+            found = alike((own, raters, marks, norms), np.array(users), products, ratings, squares, counts, k)
+            best = found if best is None else [np.concatenate(x) for x in zip(best, found)]
+            order = np.lexsort((best[1], -np.floor(best[2] * 1e6 + 0.5), best[0]))
+            best = [x[order] for x in best]
+            kept = np.arange(len(order)) - np.searchsorted(best[0], best[0]) < k
+            best = [x[kept] for x in best]
+        yield pa.record_batch([pa.array(x) for x in best], names=["product_id", "similar_id", "similarity", "common"])
+
+
+def alike(group: tuple[np.ndarray, ...], users: np.ndarray, products: np.ndarray, ratings: np.ndarray,
+          squares: np.ndarray, counts: np.ndarray, k: int) -> list[np.ndarray]:
+    """The ``k`` best products of one block for each product of the group."""
+    own, raters, marks, norms = group
+    ids, first, columns = np.unique(products, return_index=True, return_inverse=True)
+    lengths, ends = np.sqrt(squares[first]), np.cumsum(counts)
+    by_user = np.argsort(users)
+    at = by_user[np.minimum(np.searchsorted(users, raters, sorter=by_user), len(users) - 1)]
+    here = np.flatnonzero(users[at] == raters)  # the others rated nothing of this block
+    own, at, marks, norms = own[here], at[here], marks[here], norms[here]
+    dots, common = np.zeros(len(ids)), np.zeros(len(ids), np.int64)
+    edges = np.flatnonzero(np.diff(own, prepend=-1, append=-1) != 0) if len(own) else []
+    found = []
+    for low, high in itertools.pairwise(edges):
+        met = []
+        for i in range(low, high):
+            part = slice(ends[at[i]] - counts[at[i]], ends[at[i]])
+            met.append(columns[part])
+            dots[met[-1]] += marks[i] * ratings[part]
+            common[met[-1]] += 1
+        if len(met) > 1:
+            few = sum(map(len, met)) * 16 < len(ids)
+            near = np.unique(np.concatenate(met)) if few else np.flatnonzero(common)
+        else:
+            near = met[0]
+        cosine = dots[near] / (norms[low] * lengths[near])
+        cosine[ids[near] == own[low]] = -np.inf
+        least = np.partition(cosine, -k)[-k] - 2e-6 if len(near) > k else -np.inf
+        top = np.flatnonzero((cosine >= least) & (cosine > -np.inf))
+        top = top[np.lexsort((near[top], -np.floor(cosine[top] * 1e6 + 0.5)))[:k]]
+        found.append((np.full(len(top), own[low]), ids[near[top]], cosine[top], common[near[top]]))
+        dots[near], common[near] = 0, 0
+    if not found:
+        return [np.array([], kind) for kind in (np.int64, np.int64, float, np.int64)]
+    return [np.concatenate(x) for x in zip(*found)]
+
+
+def co_rated_products(interactions: DataFrame, k: int = 5, groups: int = GROUPS, block: int = BLOCK,
+                      hot_products: DataFrame | None = None) -> DataFrame:
     """The ``k`` products most alike each reviewed one in their customers' ratings.
 
     A customer's ratings of one product count once, as their mean.  Similarity
     is the cosine of two products' ratings over all customers, rounded to 6
     decimals; ties by product_id.  Only products with a common customer
-    qualify.  Meetings of two blocks are dealt over ``spread`` tasks by
-    customer, as most customers rated something among the most popular
-    products.  Returns product_id, rank, similar_id, similarity and
+    qualify.  Returns product_id, rank, similar_id, similarity and
     common_customers.
     """
-    ratings = interactions.where("user_id is not null and product_id is not null").groupBy(
+    ratings = interactions.where("user_id is not null and product_id is not null and rating is not null").groupBy(
         "user_id", "product_id").agg(F.avg("rating").alias("rating")).checkpoint()
-    codes = frequency_codes(ratings, "product_id", "code").select("product_id", "code").checkpoint()
-    vectors = join_dimension(ratings, codes, "product_id").groupBy(
-        "user_id", F.floor(F.col("code") / block).alias("block")).agg(F.collect_list(F.struct(
-            (F.col("code") % block).alias("place"), "rating")).alias("vector")).checkpoint()
-    others = vectors.select("user_id", F.col("block").alias("high"), F.col("vector").alias("right"))
-    meetings = join_dimension(
-        vectors.select("user_id", F.col("block").alias("low"), F.col("vector").alias("left")),
-        others, "user_id", hot=hot_users).where("low <= high")
-    order = ["low", "high"]
-    pairs = (meetings.repartition(*order, F.pmod(F.hash("user_id"), F.lit(spread)))
-             .sortWithinPartitions(*order).select(*order, "left", "right")
-             .mapInArrow(lambda found: add_up(found, block), "a bigint, b bigint, dot double, common bigint")
-             .groupBy("a", "b").agg(F.sum("dot").alias("dot"), F.sum("common").alias("common")))
-
-    norms = ratings.groupBy("product_id").agg(
-        F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm")).join(codes, "product_id")
-    for side in ("a", "b"):
-        pairs = pairs.join(norms.select(F.col("code").alias(side), F.col("product_id").alias(f"{side}_id"),
-                                        F.col("norm").alias(f"{side}_norm")), side)
-    alike = pairs.select("a_id", "b_id", "common", round_half_away(
-        F.col("dot") / (F.col("a_norm") * F.col("b_norm")), 6).alias("similarity"))
-    both = alike.select(F.explode(F.array(*[
-        F.struct(F.col(x).alias("product_id"), F.col(y).alias("similar_id"), "similarity", "common")
-        for x, y in (("a_id", "b_id"), ("b_id", "a_id"))])).alias("of")).select("of.*")
+    squares = ratings.groupBy("product_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("square"))
+    blocks = max(1, math.ceil(ratings.count() / block))
+    customers = join_dimension(ratings, squares, "product_id", hot=hot_products).groupBy("user_id").agg(
+        F.collect_list(F.struct("product_id", "rating", "square")).alias("rated"))
+    best = (customers.mapInArrow(lambda found: deal_out(found, groups, blocks), SENT)
+            .repartitionById(groups, "group").sortWithinPartitions("group", "block")
+            .mapInArrow(lambda sent: best_pairs(sent, k), FOUND)
+            .withColumn("similarity", round_half_away("similarity", 6)))
     nearest = Window.partitionBy("product_id").orderBy(F.desc("similarity"), "similar_id")
-    return both.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select(
+    return best.withColumn("rank", F.row_number().over(nearest)).select(
         "product_id", "rank", "similar_id", "similarity", F.col("common").alias("common_customers"))
 
 

@@ -58,7 +58,7 @@ def item_norms(spark: SparkSession, source_dir: str) -> DataFrame:
 def co_rated_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five products per reviewed one that the same customers rated most alike."""
     t = ShopTables(spark, source_dir)
-    return comparison.co_rated_products(t.interactions, hot_users=t.hot_users)
+    return comparison.co_rated_products(t.interactions, hot_products=t.hot_products)
 
 
 def user_baskets(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ import tempfile
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shopsight.operators.collaborative import als_candidates, top_products
-from shopsight.operators.comparison import co_rated_products
+from shopsight.operators.comparison import best_pairs, co_rated_products, deal_out
 from shopsight.operators.embeddings import click_sessions
 from shopsight.operators.statistics import correlation_matrix
 from shopsight.plans import loads
@@ -142,3 +143,15 @@ def test_co_rated_products_do_not_depend_on_blocks(spark):
         want += [(p, rank, q, -s, common[p, q]) for rank, (s, q) in enumerate(near[:5], 1)]
     for block in (4, 64):
         assert sorted(map(tuple, co_rated_products(frame, block=block).collect())) == want
+
+
+def test_a_busy_customers_pairs_stay_within_their_task():
+    rated = [{"product_id": p, "rating": 3.0, "square": 9.0} for p in range(200)]
+    kind = pa.list_(pa.struct([("product_id", pa.int64()), ("rating", pa.float64()), ("square", pa.float64())]))
+    customers = pa.record_batch([pa.array([1]), pa.array([rated], kind)], names=["user_id", "rated"])
+    sent = list(deal_out(iter([customers]), groups=4, blocks=1))
+    assert sum(batch.num_rows for batch in sent) == 8  # for each group its own products, and all
+    ordered = pa.Table.from_batches(sent).sort_by([("group", "ascending"), ("block", "ascending")])
+    found = pa.Table.from_batches(list(best_pairs(iter(ordered.to_batches()), 5)))
+    assert found.num_rows == 200 * 5  # of 39,800 pairs
+    assert set(found["similar_id"].to_pylist()) == set(range(6))
