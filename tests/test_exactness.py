@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopsight.operators.collaborative import als_candidates, top_products
 from shopsight.operators.comparison import best_pairs, co_rated_products, deal_out
-from shopsight.operators.embeddings import click_sessions
+from shopsight.operators.embeddings import click_sessions, product_embeddings
 from shopsight.operators.statistics import correlation_matrix
 from shopsight.plans import loads
 from shopsight.sources.schemas import CLICK_LOG_SCHEMA
@@ -155,3 +155,16 @@ def test_a_busy_customers_pairs_stay_within_their_task():
     found = pa.Table.from_batches(list(best_pairs(iter(ordered.to_batches()), 5)))
     assert found.num_rows == 200 * 5  # of 39,800 pairs
     assert set(found["similar_id"].to_pylist()) == set(range(6))
+
+
+def test_click_sequences_are_built_once_for_training(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    def counted(word):
+        built.add(1)
+        return [word, "1", "2"]
+
+    sentences = spark.range(30).select(F.udf(counted, "array<string>")(
+        F.col("id").cast("string")).alias("click_sequence"))
+    product_embeddings(sentences, size=3, iters=1)
+    assert built.value == 30
