@@ -157,6 +157,15 @@ def test_a_busy_customers_pairs_stay_within_their_task():
     assert set(found["similar_id"].to_pylist()) == set(range(6))
 
 
+def test_customers_of_one_partition_are_scored_by_several_tasks(spark):
+    people = spark.range(50).coalesce(1).selectExpr(
+        "id as user_id", "array(1.0D) as factors", "cast(null as array<bigint>) as owned")
+    items = spark.range(20).selectExpr("id as product_id", "array(cast(id as double)) as factors")
+    found = top_products(people, items, 3)
+    assert found.select(F.spark_partition_id()).distinct().count() > 4
+    assert {r.product_id for r in found.collect()} == {17, 18, 19}
+
+
 def test_click_sequences_are_built_once_for_training(spark):
     built = spark.sparkContext.accumulator(0)
 
