@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from shopsight.operators.collaborative import als_candidates, top_products
+from shopsight.operators.collaborative import als_candidates, fits_at_once, top_products
 from shopsight.operators.comparison import best_pairs, co_rated_products, deal_out
 from shopsight.operators.embeddings import click_sessions, product_embeddings
 from shopsight.operators.statistics import correlation_matrix
@@ -157,6 +157,10 @@ def test_a_busy_customers_pairs_stay_within_their_task():
     assert set(found["similar_id"].to_pylist()) == set(range(6))
 
 
+def test_many_ratings_are_factorized_one_fit_at_a_time():
+    assert [fits_at_once(n) for n in (0, 1_000_000, 2_000_000, 8_000_000)] == [4, 4, 2, 1]
+
+
 def test_customers_of_one_partition_are_scored_by_several_tasks(spark):
     people = spark.range(50).coalesce(1).selectExpr(
         "id as user_id", "array(1.0D) as factors", "cast(null as array<bigint>) as owned")
