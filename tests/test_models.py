@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from shopsight.operators import collaborative, embeddings, encoding, segments
 from shopsight.plans import models
 from shopsight.plans.tables import ShopTables
+from shopsight.session import files_freed
 
 
 def test_als_beats_the_mean_on_two_taste_groups(spark):
@@ -92,6 +94,36 @@ def test_shuffle_files_of_a_fit_do_not_pile_up():
     assert collaborative.make_als().getCheckpointInterval() == 1
 
 
+def shuffle_files(spark) -> set[str]:
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+
+
+def soon_gone(spark, earlier: set[str]) -> bool:
+    """Whether all shuffle files but the ``earlier`` ones go within seconds."""
+    for _ in range(50):
+        if shuffle_files(spark) <= earlier:
+            return True
+        time.sleep(0.2)
+    return False
+
+
+def test_shuffle_files_go_while_work_is_going_on(spark):
+    earlier = shuffle_files(spark)
+    with files_freed(spark, seconds=0.5):
+        assert spark.range(1000).repartition(3).rdd.count() == 1000
+        assert soon_gone(spark, earlier)
+
+
+def test_learning_vectors_leaves_no_shuffle_files(spark):
+    earlier = shuffle_files(spark)
+    clicks = spark.range(2000).groupBy((F.col("id") % 50).alias("user_id")).agg(
+        F.collect_list((F.col("id") % 7).cast("string")).alias("click_sequence"))
+    _, vectors = embeddings.product_embeddings(clicks, size=4, iters=2)
+    assert soon_gone(spark, earlier)
+    assert vectors.count() == 7
+
+
 def test_backtest_counts_hits_of_popular_products(spark, sf0001):
     """The popularity row equals a plain count; both rows keep to their bounds."""
     data = models.RatingData(ShopTables(spark, sf0001))
